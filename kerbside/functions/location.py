@@ -27,17 +27,23 @@ def _finite(x: Column) -> Column:
 
 
 def parse_lat_lon(text: Column | str) -> Column:
-    """Struct ``<latitude double, longitude double>``, or null when unusable."""
+    """Struct ``<latitude double, longitude double>``, or null when unusable.
+
+    The text form can only hold finite numbers (the pattern admits digits
+    only); the JSON form is checked for NaN and infinities. JSON parsing is
+    only attempted on text that starts with a brace.
+    """
     t = _col(text)
     parts = F.split(t, ",")
-    text_lat = F.trim(F.get(parts, 0)).try_cast("double")
-    text_lon = F.trim(F.get(parts, 1)).try_cast("double")
-    as_json = F.from_json(t, _LAT_LON_SCHEMA)
+    from_text = F.struct(
+        F.trim(F.get(parts, 0)).try_cast("double").alias("latitude"),
+        F.trim(F.get(parts, 1)).try_cast("double").alias("longitude"))
+    obj = F.from_json(t, _LAT_LON_SCHEMA)
+    from_json = F.when(
+        _finite(obj["lat"]) & _finite(obj["lon"]),
+        F.struct(obj["lat"].alias("latitude"), obj["lon"].alias("longitude")))
     is_object = F.ltrim(t).startswith("{") & F.json_object_keys(t).isNotNull()
-    lat = F.when(t.rlike(PAIR_PATTERN), text_lat).when(is_object, as_json["lat"])
-    lon = F.when(t.rlike(PAIR_PATTERN), text_lon).when(is_object, as_json["lon"])
-    usable = _finite(lat) & _finite(lon)
-    return F.when(usable, F.struct(lat.alias("latitude"), lon.alias("longitude")))
+    return F.when(t.rlike(PAIR_PATTERN), from_text).when(is_object, from_json)
 
 
 def parse_lat_lon_text(text: Column | str) -> Column:

@@ -19,9 +19,10 @@ ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\
 # A JSON object whose "$date" member is a string (quoted right after the colon).
 _DATE_OBJECT_PATTERN = r'^\s*\{.*"\$date"\s*:\s*"'
 
-# Parsing format applied after the text has been normalised to six fraction
-# digits and an explicit offset.
-_NORMALISED_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Parsing format of a validated time: the fraction is optional and takes 1 to 9
+# digits (Spark keeps microseconds, truncating the rest); XXX reads 'Z' or an
+# offset.
+_PARSE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 
 
 def _col(c: Column | str) -> Column:
@@ -54,13 +55,7 @@ def parse_instant(text: Column | str) -> Column:
     of Spark timestamps. The result does not depend on the session time zone.
     """
     u = unwrap_date(text)
-    shaped = u.rlike(ISO_INSTANT_PATTERN)
-    frac = F.regexp_extract(u, r"^.{19}\.(\d+)", 1)
-    micros = F.rpad(F.substring(frac, 1, 6), 6, "0")
-    zone = F.regexp_extract(u, r"(Z|[+-]\d{2}:\d{2})\z", 1)
-    offset = F.when(zone == "Z", F.lit("+00:00")).otherwise(zone)
-    normalised = F.concat(F.substring(u, 1, 19), F.lit("."), micros, offset)
-    return F.when(shaped, F.try_to_timestamp(normalised, F.lit(_NORMALISED_FORMAT)))
+    return F.when(u.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(u, F.lit(_PARSE_FORMAT)))
 
 
 def utc_date(ts: Column | str) -> Column:
