@@ -17,6 +17,12 @@ PAIR_PATTERN = rf"^\s*{_NUMBER}\s*,\s*{_NUMBER}\s*\z"
 
 _LAT_LON_SCHEMA = "lat double, lon double"
 
+# The common JSON spellings {"lon": x, "lat": y} and {"lat": y, "lon": x} with
+# plain decimal numbers, read by a pattern instead of a JSON parser.
+_JSON_NUMBER = r"(-?\d+(?:\.\d+)?)"
+_LON_FIRST = rf'^\s*\{{\s*"lon"\s*:\s*{_JSON_NUMBER}\s*,\s*"lat"\s*:\s*{_JSON_NUMBER}\s*\}}\s*\z'
+_LAT_FIRST = rf'^\s*\{{\s*"lat"\s*:\s*{_JSON_NUMBER}\s*,\s*"lon"\s*:\s*{_JSON_NUMBER}\s*\}}\s*\z'
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -26,24 +32,37 @@ def _finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
+def _position(lat: Column, lon: Column) -> Column:
+    return F.struct(lat.alias("latitude"), lon.alias("longitude"))
+
+
 def parse_lat_lon(text: Column | str) -> Column:
     """Struct ``<latitude double, longitude double>``, or null when unusable.
 
-    The text form can only hold finite numbers (the pattern admits digits
-    only); the JSON form is checked for NaN and infinities. JSON parsing is
-    only attempted on text that starts with a brace.
+    Patterns read the text form and the plain JSON forms, whose numbers are
+    always finite. Any other object goes through the JSON parser and is
+    checked for NaN and infinities; text not starting with a brace never
+    reaches it.
     """
     t = _col(text)
     parts = F.split(t, ",")
-    from_text = F.struct(
-        F.trim(F.get(parts, 0)).try_cast("double").alias("latitude"),
-        F.trim(F.get(parts, 1)).try_cast("double").alias("longitude"))
+    from_text = _position(F.trim(F.get(parts, 0)).try_cast("double"),
+                          F.trim(F.get(parts, 1)).try_cast("double"))
+
+    def extract(pattern: str, group: int) -> Column:
+        return F.regexp_extract(t, pattern, group).cast("double")
+
     obj = F.from_json(t, _LAT_LON_SCHEMA)
-    from_json = F.when(
-        _finite(obj["lat"]) & _finite(obj["lon"]),
-        F.struct(obj["lat"].alias("latitude"), obj["lon"].alias("longitude")))
+    from_json = F.when(_finite(obj["lat"]) & _finite(obj["lon"]),
+                       _position(obj["lat"], obj["lon"]))
     is_object = F.ltrim(t).startswith("{") & F.json_object_keys(t).isNotNull()
-    return F.when(t.rlike(PAIR_PATTERN), from_text).when(is_object, from_json)
+    return (
+        F.when(t.rlike(PAIR_PATTERN), from_text)
+        .when(~F.ltrim(t).startswith("{"), F.lit(None))
+        .when(t.rlike(_LON_FIRST), _position(extract(_LON_FIRST, 2), extract(_LON_FIRST, 1)))
+        .when(t.rlike(_LAT_FIRST), _position(extract(_LAT_FIRST, 1), extract(_LAT_FIRST, 2)))
+        .when(is_object, from_json)
+    )
 
 
 def parse_lat_lon_text(text: Column | str) -> Column:

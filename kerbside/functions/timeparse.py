@@ -18,6 +18,9 @@ ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\
 
 # A JSON object whose "$date" member is a string (quoted right after the colon).
 _DATE_OBJECT_PATTERN = r'^\s*\{.*"\$date"\s*:\s*"'
+# The common spelling {"$date": "..."} with nothing else and no escapes, which
+# is unwrapped with a pattern instead of a JSON parser.
+_PLAIN_DATE_OBJECT = r'^\s*\{\s*"\$date"\s*:\s*"([^"\\]*)"\s*\}\s*\z'
 
 # Parsing format of a validated time: the fraction is optional and takes 1 to 9
 # digits (Spark keeps microseconds, truncating the rest); XXX reads 'Z' or an
@@ -41,9 +44,19 @@ def is_date_object(text: Column | str) -> Column:
 
 
 def unwrap_date(text: Column | str) -> Column:
-    """The ``$date`` member of a wrapped time, any other value unchanged."""
+    """The ``$date`` member of a wrapped time, any other value unchanged.
+
+    Text that does not start with a brace is returned at once; the plain
+    one-member object is unwrapped by a pattern; only other objects reach
+    the JSON parser.
+    """
     t = _col(text)
-    return F.when(is_date_object(t), F.get_json_object(t, "$['$date']")).otherwise(t)
+    return (
+        F.when(~F.ltrim(t).startswith("{"), t)
+        .when(t.rlike(_PLAIN_DATE_OBJECT), F.regexp_extract(t, _PLAIN_DATE_OBJECT, 1))
+        .when(is_date_object(t), F.get_json_object(t, "$['$date']"))
+        .otherwise(t)
+    )
 
 
 def parse_instant(text: Column | str) -> Column:
