@@ -42,11 +42,15 @@ def stage_counts(bins: DataFrame) -> DataFrame:
 
 
 def _distinct_timed(bins: DataFrame) -> DataFrame:
-    """One row per arrival number with a device and a valid time."""
+    """One row per arrival number with a device and a valid time.
+
+    Replays repeat a row exactly, so ``distinct`` over the row equals one row
+    per ``seq`` and runs as a hash aggregate.
+    """
     return (
         bins.select("seq", "dev_id", parse_instant("time").alias("time"))
         .where(F.col("dev_id").isNotNull() & F.col("time").isNotNull())
-        .dropDuplicates(["seq"])
+        .distinct()
     )
 
 
@@ -78,9 +82,9 @@ def sensor_fault_report(bins: DataFrame) -> DataFrame:
     """Per bin with faults: readings, fault readings and the last fault's time."""
     rows = (
         bins.where(F.col("dev_id").isNotNull())
-        .dropDuplicates(["seq"])
-        .select("dev_id", F.coalesce(is_fault(), F.lit(False)).alias("fault"),
+        .select("seq", "dev_id", F.coalesce(is_fault(), F.lit(False)).alias("fault"),
                 parse_instant("time").alias("time"))
+        .distinct()
     )
     return (
         rows.groupBy("dev_id")
@@ -121,8 +125,8 @@ def latest_rows_with_ties(bins: DataFrame) -> DataFrame:
         .where(F.col("dev_id").isNotNull() & F.col("time").isNotNull())
     )
     newest = rows.groupBy("dev_id").agg(F.max("time").alias("time"))
-    return rows.join(newest, ["dev_id", "time"], "left_semi").dropDuplicates(["seq"]) \
-        .select("dev_id", "seq", "time")
+    return rows.join(newest, ["dev_id", "time"], "left_semi").distinct().select(
+        "dev_id", "seq", "time")
 
 
 def newest_readings(bins: DataFrame, cursor: datetime | str, n: int = 100) -> DataFrame:
@@ -130,7 +134,7 @@ def newest_readings(bins: DataFrame, cursor: datetime | str, n: int = 100) -> Da
     rows = (
         bins.select("seq", "dev_id", parse_instant("time").alias("time"))
         .where(F.col("time") > instant(cursor))
-        .dropDuplicates(["seq"])
+        .distinct()
     )
     order = [F.col("time").desc(), F.col("seq").desc()]
     top = rows.orderBy(*order).limit(n)

@@ -38,7 +38,9 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], bucket: str,
 
     within = df.select("*", *[
         _FUNCS[fn](c).over(w_in).alias(f"_in_{out}") for out, fn, c in specs])
-    summary = df.groupBy(*keys, bucket).agg(*[
+    # The summary is taken from the windowed rows, which are already
+    # partitioned by (keys, bucket): the input is read and shuffled once.
+    summary = within.groupBy(*keys, bucket).agg(*[
         _FUNCS[fn](c).alias(f"_bk_{out}") for out, fn, c in specs])
     prior = summary.select(*keys, bucket, *[
         _FUNCS[fn](F.col(f"_bk_{out}")).over(w_prior).alias(f"_pr_{out}")

@@ -81,7 +81,7 @@ def relay_new_rows(readings: DataFrame, cursor: datetime | str, topic_dir: str |
     rows = (
         readings.withColumn("_t", parse_instant("time"))
         .where(F.col("_t") > instant(cursor))
-        .dropDuplicates(["seq"])
+        .distinct()
         .select("seq", F.col("_t").alias("time"),
                 F.to_json(F.struct(*[F.col(c) for c in columns]),
                           {"ignoreNullFields": "false"}).alias("value"))
