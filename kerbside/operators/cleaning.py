@@ -100,21 +100,45 @@ def recent_readings(bins: DataFrame, as_of: datetime | str,
     return parse_time(bins).where(F.col("time") >= lookback_threshold(as_of, hours))
 
 
+TYPED_BIN_COLUMNS = ["seq", "dev_id", "time", "latitude", "longitude", "filllevel",
+                     "fill_level", "temperature", "battery", "distance", "sensor_name"]
+
+
+def is_typed(bins: DataFrame) -> bool:
+    """True for a typed history (parsed ``time`` and position columns)."""
+    types = dict(bins.dtypes)
+    return types.get("time") == "timestamp" and "latitude" in types and "longitude" in types
+
+
+def typed_bins(bins: DataFrame) -> DataFrame:
+    """Bin readings with time and position parsed once; typed input passes through.
+
+    Jobs that run often read a typed history written by ingest or compaction
+    (partitioned by event date, so a look-back prunes whole partitions);
+    raw readings are parsed here on the fly.
+    """
+    if is_typed(bins):
+        return bins
+    pos = parse_lat_lon("lat_long")
+    return bins.select(
+        "seq", "dev_id", parse_instant("time").alias("time"),
+        pos["latitude"].alias("latitude"), pos["longitude"].alias("longitude"),
+        "filllevel", "fill_level", "temperature", "battery", "distance", "sensor_name",
+    )
+
+
 def clean_bins(bins: DataFrame) -> DataFrame:
     """Valid time, usable position, merged fill and renamed temperature.
 
     No fill range check happens here; the snapshot applies it afterwards.
     """
-    pos = parse_lat_lon("lat_long")
     return (
-        bins.select(
-            "seq", "dev_id", parse_instant("time").alias("time"), pos.alias("_pos"),
-            merged_fill().alias("fill_level"), F.col("temperature").alias("bin_temperature"),
-            "battery", "sensor_name",
-        )
-        .where(F.col("time").isNotNull() & F.col("_pos").isNotNull())
-        .select("seq", "dev_id", "time", "_pos.latitude", "_pos.longitude", "fill_level",
-                "bin_temperature", "battery", "sensor_name")
+        typed_bins(bins)
+        .where(F.col("time").isNotNull() & F.col("latitude").isNotNull()
+               & F.col("longitude").isNotNull())
+        .select("seq", "dev_id", "time", "latitude", "longitude",
+                merged_fill().alias("fill_level"), F.col("temperature").alias("bin_temperature"),
+                "battery", "sensor_name")
     )
 
 
@@ -190,8 +214,12 @@ def union_history(live: DataFrame, backfill: DataFrame) -> DataFrame:
 
 
 def dedupe_history(bins: DataFrame) -> DataFrame:
-    """One row per arrival number: replays of a message collapse to one row."""
-    return bins.dropDuplicates(["seq"])
+    """One row per arrival number: replays of a message collapse to one row.
+
+    A replay repeats its row exactly, so de-duplicating whole rows is the
+    same as keeping one row per ``seq``, and runs as a hash aggregate.
+    """
+    return bins.distinct()
 
 
 def scan_bins(bins: DataFrame) -> DataFrame:

@@ -19,9 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.location import parse_lat_lon
-from kerbside.functions.timeparse import parse_instant
-from kerbside.operators.cleaning import LOOKBACK_HOURS, lookback_threshold
+from kerbside.operators.cleaning import LOOKBACK_HOURS, lookback_threshold, typed_bins
 
 ZONE_CELLS_PER_DEGREE = 256
 ZONE_KEYS = ["zone_lat", "zone_lon"]
@@ -38,11 +36,13 @@ def device_locations(bins: DataFrame, as_of: datetime | str,
     The position is that of the newest reading (greatest time, then seq);
     fill is not checked.
     """
-    pos = parse_lat_lon("lat_long")
     recent = (
-        bins.select("seq", "dev_id", parse_instant("time").alias("time"), pos.alias("pos"))
-        .where(F.col("dev_id").isNotNull() & F.col("pos").isNotNull()
+        typed_bins(bins)
+        .where(F.col("dev_id").isNotNull() & F.col("latitude").isNotNull()
+               & F.col("longitude").isNotNull()
                & (F.col("time") >= lookback_threshold(as_of, hours)))
+        .select("seq", "dev_id", "time",
+                F.struct("latitude", "longitude").alias("pos"))
     )
     return (
         recent.groupBy("dev_id")

@@ -19,6 +19,7 @@ from kerbside.functions.timeparse import parse_instant, utc_date
 from kerbside.operators import monitoring, routing, snapshots
 from kerbside.operators.cleaning import instant
 from kerbside.sources import store
+from kerbside.sources.history import write_typed_history
 
 log = logging.getLogger(__name__)
 
@@ -143,3 +144,12 @@ def write_partitioned_history(rows: DataFrame, path: str) -> DataFrame:
 def zone_route_job(zoned: DataFrame, table: str) -> DataFrame:
     """Nearest-neighbour routes per zone, stored as a new route version."""
     return save_route(routing.zone_route(zoned), table)
+
+
+def compact_typed_history(bins: DataFrame, path: str) -> None:
+    """Drop replays and write the typed history partitioned by event date.
+
+    Scheduled look-back jobs read this table with
+    ``kerbside.sources.history.read_typed_history`` and prune partitions.
+    """
+    write_typed_history(bins.distinct(), path)
