@@ -29,6 +29,9 @@ def shared_dir(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_SETTING} to a folder on storage shared by all executors")
         configured = tempfile.mkdtemp(prefix="kerbside-")
         spark.conf.set(CHECKPOINT_SETTING, configured)
     spark.sparkContext.setCheckpointDir(configured)
