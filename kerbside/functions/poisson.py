@@ -1,18 +1,28 @@
-"""Repeatable Poisson draws as a column expression.
+"""Repeatable Poisson draws.
 
 Each row's uniform number comes from a 64-bit hash of the seed and the row's
-key columns, so a draw depends only on the row, never on partitioning or
-task order. The draw inverts the Poisson CDF: the number of k whose
-cumulative probability is below the uniform. Probabilities are built in log
-space (p(0) = exp(-mean) underflows for large means) inside a JVM-side
-``aggregate`` over ``sequence(0, kmax)``.
+key columns (JVM-side), so a draw depends only on the row, never on
+partitioning or task order. The draw inverts the Poisson CDF: the smallest
+k whose cumulative probability reaches the uniform. That loop over k has no
+built-in equivalent, so it runs as a vectorised pandas UDF over Arrow
+batches: every step advances all rows of a batch that are still below their
+uniform. Probabilities are kept in log space, as p(0) = exp(-mean)
+underflows for large means.
 """
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Shipped with the task so Python workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _MANTISSA = (1 << 53) - 1
 
 
@@ -22,22 +32,40 @@ def hashed_uniform(seed: int, *keys: Column | str) -> Column:
     return (h.bitwiseAND(F.lit(_MANTISSA)).cast("double") + 0.5) / float(1 << 53)
 
 
-def poisson_draw(mean: Column | str, u: Column) -> Column:
-    """Inverse-CDF Poisson draw (bigint) with mean ``mean`` for uniform ``u``.
+def inverse_poisson_cdf(mean: np.ndarray, u: np.ndarray) -> np.ndarray:
+    """Smallest k with P(X <= k) >= u for X ~ Poisson(mean), element-wise.
 
     The support is cut at mean + 12 * sqrt(mean) + 12, beyond which the tail
     probability is far below a double's resolution.
     """
+    lam = np.asarray(mean, dtype=float)
+    u = np.asarray(u, dtype=float)
+    k = np.zeros(len(lam), dtype=np.int64)
+    positive = lam > 0
+    log_lam = np.log(np.where(positive, lam, 1.0))
+    logp = -lam
+    cdf = np.exp(logp)
+    kmax = np.ceil(lam + 12 * np.sqrt(np.maximum(lam, 0)) + 12)
+    active = np.nonzero(positive & (cdf < u))[0]
+    step = 0
+    while active.size:
+        step += 1
+        logp[active] += log_lam[active] - np.log(step)
+        cdf[active] += np.exp(logp[active])
+        k[active] += 1
+        keep = (cdf[active] < u[active]) & (step < kmax[active])
+        active = active[keep]
+    return k
+
+
+def _draw_batch(mean: pd.Series, u: pd.Series) -> pd.Series:
+    missing = (mean.isna() | u.isna()).to_numpy()
+    draws = inverse_poisson_cdf(mean.fillna(0).to_numpy(), u.fillna(0.5).to_numpy())
+    return pd.Series(draws).astype("Int64").mask(missing)
+
+
+def poisson_draw(mean: Column | str, u: Column) -> Column:
+    """Poisson draw (bigint) with mean ``mean`` for uniform ``u``; null mean gives null."""
     lam = F.col(mean) if isinstance(mean, str) else mean
-    kmax = F.ceil(lam + F.sqrt(lam) * 12 + 12).cast("int")
-    log_lam = F.log(lam)
-    init = F.struct(F.lit(0.0).alias("logp"), F.lit(0.0).alias("cdf"),
-                    F.lit(0).cast("bigint").alias("below"))
-
-    def step(acc: Column, k: Column) -> Column:
-        logp = F.when(k == 0, -lam).otherwise(acc["logp"] + log_lam - F.log(k.cast("double")))
-        cdf = acc["cdf"] + F.exp(logp)
-        below = acc["below"] + F.when(cdf < u, 1).otherwise(0)
-        return F.struct(logp.alias("logp"), cdf.alias("cdf"), below.cast("bigint").alias("below"))
-
-    return F.aggregate(F.sequence(F.lit(0), kmax), init, step)["below"]
+    draw = F.pandas_udf(_draw_batch, "bigint")
+    return draw(lam, u)

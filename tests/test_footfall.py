@@ -104,3 +104,27 @@ def test_quantiles_are_close_to_exact_ranks(spark):
     clean = footfall.clean_pedestrians(hist, "2024-03-01 00:00:00", ZONE)
     q = footfall.footfall_quantiles(clean).first()
     assert abs(q.p50 - 500) <= 10 and abs(q.p90 - 900) <= 10
+
+
+def test_inverse_cdf_matches_exact_quantiles():
+    from kerbside.functions.poisson import inverse_poisson_cdf
+
+    for lam in [0.5, 3.0, 20.0]:
+        cdf, k, p = [], 0, math.exp(-lam)
+        total = p
+        while total < 1 - 1e-12:
+            cdf.append(total)
+            k += 1
+            p *= lam / k
+            total += p
+        cdf.append(total)
+        us = [0.001, 0.2, 0.5, 0.77, 0.999]
+        want = [next(i for i, c in enumerate(cdf) if c >= u) for u in us]
+        got = inverse_poisson_cdf([lam] * len(us), us).tolist()
+        assert got == want
+
+
+def test_null_mean_gives_null_draw(spark):
+    df = spark.createDataFrame([(None, 1), (2.0, 2)], "m double, id long")
+    out = df.select("id", poisson_draw("m", hashed_uniform(1, "id")).alias("k")).orderBy("id")
+    assert [r.k is None for r in out.collect()] == [True, False]
