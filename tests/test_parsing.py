@@ -36,6 +36,7 @@ def test_fraction_is_truncated_to_microseconds(spark):
 
 
 def test_junk_and_impossible_times_are_null(spark):
+    # made-up malformed times, as a faulty device or export might send them
     values = ["12:30", "2024", "", None, "yesterday", "NaN", "31/01/2024 10:00",
               "2024-13-45T99:00:00Z", "2024-02-30T00:00:00Z", "2023-02-29T00:00:00Z",
               "2024-01-02T03:04:05", " 2024-01-02T03:04:05Z", "2024-01-02T03:04:05Z ",
@@ -58,6 +59,7 @@ def test_unwrap_date_returns_member_or_input(spark):
 
 
 def test_positions_from_text_and_json(spark):
+    # made-up positions, well-formed and malformed
     values = ["-37.8, 144.9", '{"lon":144.9,"lat":-37.8}', '{"lat": -37.8, "lon": 144.9}',
               "-37.8", "NaN, 1", "", None, " -37.8 ,144.9 ", "1, 2, 3", "a, b",
               '{"lat": "x", "lon": 1}', '{"lat": 1}', "+1.5, -2"]

@@ -22,7 +22,7 @@ def _split_into_files(spark, data_root, folder, parts):
     """Write the sample message log as ``parts`` files, interleaving partitions."""
     pdf = (spark.read.schema(FEED_MESSAGES).parquet(f"{data_root}/sf0.001/feed_messages.parquet")
            .toPandas().sample(frac=1.0, random_state=5).reset_index(drop=True))
-    # made-up extra messages: a truncated value, a bare word, an array and a retried value
+    # made-up extra messages: truncated JSON, a bare word, an array, blank text, a number
     extra = [("bins", 9, 0, '{"dev_id": "x", "time": "2024-'), ("bins", 9, 1, "ping"),
              ("bins", 9, 2, "[1, 2]"), ("weather", 9, 0, "  "), ("pedestrian_data", 9, 0, "5")]
     for topic, part, off, value in extra:
@@ -115,6 +115,7 @@ def test_live_status_and_flagship_equal_batch(spark, data_root, scratch):
 
 
 def test_quarantine_reasons(spark):
+    # made-up message values: missing, blank, truncated, plain words, JSON non-objects
     rows = [("bins", 0, i, None, v) for i, v in enumerate(
         [None, "", "   ", "ping", '{"a": 1', "[1]", "5", '"x"', "null", '{"a": 1}', '{"a":1} x',
          "1, \"b\": 2"])]
