@@ -19,7 +19,9 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.operators.cleaning import LOOKBACK_HOURS, lookback_threshold, typed_bins
+from kerbside.operators.cleaning import (
+    LOOKBACK_HOURS, lookback_threshold, merged_fill, typed_bins, valid_fill,
+)
 
 ZONE_CELLS_PER_DEGREE = 256
 ZONE_KEYS = ["zone_lat", "zone_lon"]
@@ -226,11 +228,29 @@ def zone_route(zoned: DataFrame) -> DataFrame:
     )
 
 
-def zone_fill_summary(zoned: DataFrame, latest_fill: DataFrame) -> DataFrame:
-    """Per zone: positioned bins, how many have a current fill, mean and max fill."""
-    fills = latest_fill.where(F.col("dev_id").isNotNull()).select("dev_id", "fill_level")
+def zone_fill_summary(bins: DataFrame, as_of: datetime | str, hours: int = LOOKBACK_HOURS,
+                      cells_per_degree: int = ZONE_CELLS_PER_DEGREE) -> DataFrame:
+    """Per zone: positioned bins, how many have a current fill, mean and max fill.
+
+    A bin's position and its current valid fill come from one aggregation
+    over its recent located readings: the position of the newest reading,
+    and the fill of the newest reading whose fill is a valid percentage
+    (the ordering is null for the others, so ``max_by`` skips them).
+    """
+    order = F.struct("time", "seq")
+    fill = merged_fill()
+    recent = (
+        typed_bins(bins)
+        .where(F.col("dev_id").isNotNull() & F.col("latitude").isNotNull()
+               & F.col("longitude").isNotNull()
+               & (F.col("time") >= lookback_threshold(as_of, hours)))
+    )
+    per_bin = recent.groupBy("dev_id").agg(
+        F.max_by(F.struct("latitude", "longitude"), order).alias("pos"),
+        F.max_by(fill, F.when(valid_fill(fill), order)).alias("fill_level"),
+    ).select("dev_id", "pos.latitude", "pos.longitude", "fill_level")
     return (
-        zoned.join(fills, "dev_id", "left")
+        per_bin.select(*zone_of(cells_per_degree), "fill_level")
         .groupBy(*ZONE_KEYS)
         .agg(F.count(F.lit(1)).alias("bins"), F.count("fill_level").alias("bins_with_fill"),
              F.avg("fill_level").alias("mean_fill"), F.max("fill_level").alias("max_fill"))

@@ -290,9 +290,8 @@ def plan_collection_route(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zone_fill_summary(spark: SparkSession, root: str) -> DataFrame:
-    bins = _bins(spark, root)
-    return routing.zone_fill_summary(
-        _zoned(spark, root), snapshots.latest_fill_per_bin(bins, S.AS_OF, S.LOOKBACK_HOURS))
+    return routing.zone_fill_summary(_bins(spark, root), S.AS_OF, S.LOOKBACK_HOURS,
+                                     S.ZONE_CELLS_PER_DEGREE)
 
 
 # Batch jobs -----------------------------------------------------------------

@@ -10,14 +10,14 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.location import parse_lat_lon
 from kerbside.functions.numbers import parse_measure
 from kerbside.functions.timeparse import parse_instant, utc_date
 from kerbside.operators import monitoring, routing, snapshots
-from kerbside.operators.cleaning import instant
+from kerbside.operators.cleaning import instant, typed_bins
 from kerbside.sources import store
 from kerbside.sources.history import write_typed_history
 
@@ -34,14 +34,26 @@ def log_stage_counts(bins: DataFrame) -> dict[str, int]:
 
 def refresh_bin_snapshot(bins: DataFrame, previous: DataFrame | None, table: str,
                          as_of: datetime | str, hours: int) -> DataFrame:
-    """Merge the latest fill per bin into the previous snapshot; write a new version."""
+    """Merge the latest fill per bin into the previous snapshot; write a new version.
+
+    The stage counts (loaded, timed, located) are observed on the same pass
+    that computes the snapshot and logged after the write, so counting
+    costs no extra scan.
+    """
     spark = bins.sparkSession
-    log_stage_counts(bins)
     if previous is None:
         previous = spark.createDataFrame([], "dev_id string, fill_level double, time string")
-    new_rows = snapshots.latest_fill_per_bin(bins, as_of, hours)
+    stages = Observation("bin_history_stages")
+    typed = typed_bins(bins).observe(
+        stages, F.count(F.lit(1)).alias("loaded"),
+        F.count_if(F.col("time").isNotNull()).alias("timed"),
+        F.count_if(F.col("time").isNotNull() & F.col("latitude").isNotNull()
+                   & F.col("longitude").isNotNull()).alias("located"))
+    new_rows = snapshots.latest_fill_per_bin(typed, as_of, hours)
     merged = snapshots.merge_fill_snapshot(previous, new_rows)
     path = store.write_version(merged, table)
+    log.info("bin history rows: loaded=%(loaded)d timed=%(timed)d located=%(located)d",
+             stages.get)
     return spark.read.parquet(path)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import logging
 import os
 
 import numpy as np
@@ -19,7 +20,8 @@ AS_OF = "2024-05-01 00:00:00"
 LOC = "-37.8, 144.9"
 
 
-def test_snapshot_versions_and_rerun(spark, scratch):
+def test_snapshot_versions_and_rerun(spark, scratch, caplog):
+    caplog.set_level(logging.INFO, logger="kerbside.plans.jobs")
     table = f"{scratch}/fill"
     bins = R.bins(spark, [
         {"seq": 1, "dev_id": "b", "time": "2024-04-30T00:00:00Z", "filllevel": 40.0,
@@ -33,6 +35,7 @@ def test_snapshot_versions_and_rerun(spark, scratch):
     assert rows == [("a", 1.0, "2024-01-01 00:00:00"), ("b", 40.0, "2024-04-30 00:00:00")]
     assert sorted(map(tuple, second.collect())) == rows
     assert store.complete_versions(spark, table) == [1, 2]
+    assert "loaded=1 timed=1 located=1" in caplog.text
 
 
 def test_route_saved_twice_reads_one_copy(spark, scratch):
