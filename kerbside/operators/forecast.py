@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.cleaning import LOOKBACK_HOURS, clean_bins, instant, lookback_threshold
 from kerbside.operators.cleaning import valid_fill
+from kerbside.operators.routing import device_locations, zone_of
 
 
 def predict_fill_level(bins: DataFrame, as_of: datetime | str, horizon_hours: float = 24.0,
@@ -63,3 +64,31 @@ def predict_fill_level(bins: DataFrame, as_of: datetime | str, horizon_hours: fl
                        (F.lit(100.0) - F.col("last_fill")) / F.col("fill_rate_per_hour"))
                 .alias("hours_to_full"))
     )
+
+
+def bins_due_for_collection(bins: DataFrame, as_of: datetime | str, threshold: float = 80.0,
+                            horizon_hours: float = 24.0, hours: int = LOOKBACK_HOURS,
+                            cells_per_degree: int = 256) -> DataFrame:
+    """Bins to empty within the horizon, with their zone and position.
+
+    A bin is due when its last valid fill is at or above ``threshold``
+    ('full'), or when its forecast reaches the threshold within
+    ``horizon_hours`` ('filling'). Both inputs are per-bin aggregates, so
+    the join between them is on one row per bin.
+    """
+    forecast = predict_fill_level(bins, as_of, horizon_hours, hours)
+    hours_to_threshold = F.when(
+        F.col("fill_rate_per_hour") > 0,
+        (F.lit(threshold) - F.col("last_fill")) / F.col("fill_rate_per_hour"))
+    reason = (F.when(F.col("last_fill") >= threshold, F.lit("full"))
+              .when(hours_to_threshold <= horizon_hours, F.lit("filling")))
+    located = device_locations(bins, as_of, hours).select(
+        "dev_id", "latitude", "longitude", *zone_of(cells_per_degree))
+    return (
+        forecast.select("dev_id", "last_time", "last_fill", "predicted_fill",
+                        hours_to_threshold.alias("hours_to_threshold"), reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+        .join(located, "dev_id", "inner")
+        .select("zone_lat", "zone_lon", "dev_id", "latitude", "longitude", "last_time",
+                "last_fill", "predicted_fill", "hours_to_threshold", "reason")
+    )

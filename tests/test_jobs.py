@@ -122,3 +122,23 @@ def test_forecast_matches_least_squares(spark):
     assert out.fill_rate_per_hour == pytest.approx(slope)
     assert out.predicted_fill == pytest.approx(min(100.0, 35.0 + 10 * slope))
     assert out.hours_to_full == pytest.approx((100 - 35.0) / slope)
+
+
+def test_bins_due_for_collection(spark):
+    t0 = dt.datetime(2024, 4, 30)
+
+    def reading(seq, dev, hours, fill, loc=LOC):
+        t = t0 + dt.timedelta(hours=hours)
+        return {"seq": seq, "dev_id": dev, "time": t.strftime("%Y-%m-%dT%H:%M:%SZ"),
+                "filllevel": fill, "lat_long": loc}
+
+    rows = [reading(1, "full", 0, 85.0),
+            reading(2, "fills", 0, 50.0), reading(3, "fills", 10, 70.0),
+            reading(4, "slow", 0, 10.0), reading(5, "slow", 10, 11.0),
+            reading(6, "nowhere", 0, 95.0, loc=None)]
+    out = {r.dev_id: r for r in forecast.bins_due_for_collection(
+        R.bins(spark, rows), AS_OF).collect()}
+    assert set(out) == {"full", "fills"}
+    assert out["full"].reason == "full"
+    assert out["fills"].reason == "filling"
+    assert out["fills"].hours_to_threshold == pytest.approx(5.0)
