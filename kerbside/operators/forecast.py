@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.cleaning import LOOKBACK_HOURS, clean_bins, instant, lookback_threshold
 from kerbside.operators.cleaning import valid_fill
-from kerbside.operators.routing import device_locations, zone_of
+from kerbside.operators.routing import device_locations, zone_of, zone_route
 
 
 def predict_fill_level(bins: DataFrame, as_of: datetime | str, horizon_hours: float = 24.0,
@@ -92,3 +92,18 @@ def bins_due_for_collection(bins: DataFrame, as_of: datetime | str, threshold: f
         .select("zone_lat", "zone_lon", "dev_id", "latitude", "longitude", "last_time",
                 "last_fill", "predicted_fill", "hours_to_threshold", "reason")
     )
+
+
+def zone_collection_plan(bins: DataFrame, as_of: datetime | str, threshold: float = 80.0,
+                         horizon_hours: float = 24.0, hours: int = LOOKBACK_HOURS,
+                         cells_per_degree: int = 256) -> DataFrame:
+    """Per zone, a nearest-neighbour visiting order over the bins due for collection.
+
+    The route rule is that of ``routing.zone_route`` (start at the smallest
+    id, then always the nearest unvisited bin), applied to the due bins only,
+    so a crew skips bins that can wait.
+    """
+    due = bins_due_for_collection(bins, as_of, threshold, horizon_hours, hours, cells_per_degree)
+    route = zone_route(due.select("zone_lat", "zone_lon", "dev_id", "latitude", "longitude"))
+    return route.join(due.select("dev_id", "reason", "last_fill"), "dev_id", "inner").select(
+        "zone_lat", "zone_lon", "stop_no", "dev_id", "leg_distance", "reason", "last_fill")

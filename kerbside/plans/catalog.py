@@ -342,6 +342,12 @@ def predict_fill_level(spark: SparkSession, root: str) -> DataFrame:
     return forecast.predict_fill_level(_bins(spark, root), S.AS_OF)
 
 
+def zone_collection_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Nearest-neighbour order per zone over the bins due for collection."""
+    return forecast.zone_collection_plan(_bins(spark, root), S.AS_OF,
+                                         cells_per_degree=S.ZONE_CELLS_PER_DEGREE)
+
+
 def bins_due_for_collection(spark: SparkSession, root: str) -> DataFrame:
     """Bins that are full or forecast to fill within a day, by zone."""
     return forecast.bins_due_for_collection(_bins(spark, root), S.AS_OF,

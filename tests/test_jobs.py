@@ -142,3 +142,17 @@ def test_bins_due_for_collection(spark):
     assert out["full"].reason == "full"
     assert out["fills"].reason == "filling"
     assert out["fills"].hours_to_threshold == pytest.approx(5.0)
+
+
+def test_zone_collection_plan_routes_only_due_bins(spark):
+    rows = [
+        {"seq": 1, "dev_id": "a", "time": "2024-04-30T00:00:00Z", "filllevel": 90.0,
+         "lat_long": "0.001, 0.001"},
+        {"seq": 2, "dev_id": "b", "time": "2024-04-30T00:00:00Z", "filllevel": 95.0,
+         "lat_long": "0.003, 0.001"},
+        {"seq": 3, "dev_id": "c", "time": "2024-04-30T00:00:00Z", "filllevel": 10.0,
+         "lat_long": "0.002, 0.001"},
+    ]
+    out = forecast.zone_collection_plan(R.bins(spark, rows), AS_OF).orderBy("stop_no").collect()
+    assert [(r.stop_no, r.dev_id, r.reason) for r in out] == [(1, "a", "full"), (2, "b", "full")]
+    assert out[1].leg_distance == pytest.approx(0.002)
