@@ -66,7 +66,11 @@ def parse_lat_lon(text: Column | str) -> Column:
 
 
 def parse_lat_lon_text(text: Column | str) -> Column:
-    """Like :func:`parse_lat_lon` but accepting only ``"lat, lon"`` text."""
+    """Like :func:`parse_lat_lon` but accepting only ``"lat, lon"`` text.
+
+    This is the narrow rule of the original batch job, which dropped every
+    position sent as a JSON object.
+    """
     t = _col(text)
     parts = F.split(t, ",")
     lat = F.trim(F.get(parts, 0)).try_cast("double")

@@ -59,16 +59,22 @@ def unwrap_date(text: Column | str) -> Column:
     )
 
 
-def parse_instant(text: Column | str) -> Column:
+# The narrow form the original batch job accepted: whole seconds and a literal Z.
+STRICT_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z"
+
+
+def parse_instant(text: Column | str, strict: bool = False) -> Column:
     """Parse event-time text into a UTC instant; null when missing or invalid.
 
     The text (or the ``$date`` member of a JSON-wrapped time) must be exactly
     ``YYYY-MM-DDTHH:MM:SS[.f{1,9}](Z|+HH:MM|-HH:MM)`` and name a real calendar
     date and clock. The fraction is truncated to microseconds, the precision
     of Spark timestamps. The result does not depend on the session time zone.
+    With ``strict`` only whole-second UTC times ending in ``Z`` are accepted.
     """
     u = unwrap_date(text)
-    return F.when(u.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(u, F.lit(_PARSE_FORMAT)))
+    shape = STRICT_INSTANT_PATTERN if strict else ISO_INSTANT_PATTERN
+    return F.when(u.rlike(shape), F.try_to_timestamp(u, F.lit(_PARSE_FORMAT)))
 
 
 def utc_date(ts: Column | str) -> Column:

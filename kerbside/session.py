@@ -46,3 +46,31 @@ def job_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
     """
     run = run or uuid.uuid4().hex
     return f"{shared_dir(spark)}/{job}/{run}"
+
+
+# Settings the jobs are designed for on a large cluster. Adaptive execution
+# re-plans joins from measured sizes (a side is broadcast only when its
+# measured size is under the threshold), coalesces small shuffle partitions
+# and splits skewed ones; the advisory size keeps shuffle partitions near
+# 128 MB whatever the input volume.
+CLUSTER_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "20000",
+}
+
+
+def configure(builder: SparkSession.Builder,
+              overrides: dict[str, str] | None = None) -> SparkSession.Builder:
+    """Apply :data:`CLUSTER_SETTINGS` (and ``overrides``) to a session builder."""
+    for key, value in {**CLUSTER_SETTINGS, **(overrides or {})}.items():
+        builder = builder.config(key, value)
+    return builder

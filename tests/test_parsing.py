@@ -94,3 +94,17 @@ def test_utc_date_and_local_hour_ignore_session_zone(spark):
     assert [r["d"] for r in rows] == [dt.date(2024, 4, 6)] * 3
     # 15:30 UTC is 02:30 AEDT; 16:30 UTC is 02:30 AEST after clocks went back
     assert [r["h"] for r in rows] == [2, 2, 9]
+
+
+def test_strict_rules_keep_only_the_narrow_forms(spark):
+    from kerbside.functions.location import parse_lat_lon_text
+
+    times = ["2024-01-02T03:04:05Z", '{"$date": "2024-01-02T03:04:05Z"}',
+             "2024-01-02T14:04:05+11:00", "2024-01-02T03:04:05.5Z", "12:30", None]
+    out = _one_column(spark, times, lambda c: parse_instant(c, strict=True))
+    assert out == [dt.datetime(2024, 1, 2, 3, 4, 5)] * 2 + [None] * 4
+    # made-up positions in both spellings
+    positions = ["-37.8, 144.9", '{"lon":144.9,"lat":-37.8}', "-37.8", "NaN, 1", None]
+    got = _one_column(spark, positions, parse_lat_lon_text)
+    assert [None if r is None else (r["latitude"], r["longitude"]) for r in got] == [
+        (-37.8, 144.9), None, None, None, None]
