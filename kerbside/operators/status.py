@@ -16,6 +16,10 @@ from kerbside.operators.latest import latest_by
 
 BIN_STATUS_COLUMNS = ["id", "lastEdit", "battery", "fillLevel", "temperature"]
 
+# How the status row is chosen: by event time (then arrival), or by arrival
+# alone, as a collector that overwrites status with each message would.
+ORDERS = {"time": ["t", "seq"], "arrival": ["seq"]}
+
 # Dashboard names of the weather measures, in display order.
 WEATHER_STATUS_FIELDS = [
     ("battery", "battery"),
@@ -30,10 +34,10 @@ WEATHER_STATUS_FIELDS = [
 ]
 
 
-def bin_status_list(bins: DataFrame) -> DataFrame:
+def bin_status_list(bins: DataFrame, order: str = "time") -> DataFrame:
     """Newest reading of every bin: last edit, battery, raw fill, temperature."""
     rows = bins.where(F.col("dev_id").isNotNull()).withColumn("t", parse_instant("time"))
-    latest = latest_by(rows, ["dev_id"], ["t", "seq"],
+    latest = latest_by(rows, ["dev_id"], ORDERS[order],
                        ["t", "battery", "filllevel", "temperature"])
     return latest.select(
         F.col("dev_id").alias("id"), F.col("t").alias("lastEdit"), "battery",
@@ -50,11 +54,11 @@ def bin_status_lookup(bins: DataFrame, dev_id: str) -> DataFrame:
     return bin_status_list(bins.where(F.col("dev_id") == F.lit(dev_id)))
 
 
-def weather_status_list(weather: DataFrame) -> DataFrame:
+def weather_status_list(weather: DataFrame, order: str = "time") -> DataFrame:
     """Newest reading of every station: last edit and the dashboard measures."""
     rows = weather.where(F.col("dev_id").isNotNull()).withColumn("t", parse_instant("time"))
     sources = [s for s, _ in WEATHER_STATUS_FIELDS]
-    latest = latest_by(rows, ["dev_id"], ["t", "seq"], ["t", *sources])
+    latest = latest_by(rows, ["dev_id"], ORDERS[order], ["t", *sources])
     return latest.select(
         F.col("dev_id").alias("id"), F.col("t").alias("lastEdit"),
         *[F.col(s).alias(n) for s, n in WEATHER_STATUS_FIELDS],
@@ -65,14 +69,14 @@ def weather_status_lookup(weather: DataFrame, dev_id: str) -> DataFrame:
     return weather_status_list(weather.where(F.col("dev_id") == F.lit(dev_id)))
 
 
-def pedestrian_status_list(events: DataFrame) -> DataFrame:
+def pedestrian_status_list(events: DataFrame, order: str = "time") -> DataFrame:
     """Newest count per counter and region (region text kept whole)."""
     rows = (
         events.where(F.col("dev_id").isNotNull() & F.col("region").isNotNull())
         .withColumn("t", parse_instant("datetime"))
         .withColumn("n", parse_count("numVisitors"))
     )
-    latest = latest_by(rows, ["dev_id", "region"], ["t", "seq"], ["t", "n"])
+    latest = latest_by(rows, ["dev_id", "region"], ORDERS[order], ["t", "n"])
     return latest.select(
         F.col("dev_id").alias("id"), "region", F.col("t").alias("lastEdit"),
         F.col("n").alias("numVisitors"),

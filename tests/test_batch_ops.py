@@ -47,6 +47,8 @@ def test_newest_reading_wins_not_last_arrival(spark):
     assert [(r.dev_id, r.fill_level) for r in latest] == [("a", 80.0)]
     st = status.bin_status_list(df).collect()
     assert [(r.id, r.fillLevel) for r in st] == [("a", 80.0)]
+    last_arrival = status.bin_status_list(df, order="arrival").collect()
+    assert [(r.id, r.fillLevel) for r in last_arrival] == [("a", 20.0)]
 
 
 def test_status_prefers_valid_time_and_greater_seq(spark):
