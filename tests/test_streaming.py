@@ -139,3 +139,58 @@ def test_status_order_breaks_time_ties_by_arrival(spark):
     msgs = spark.createDataFrame(rows, FEED_MESSAGES)
     out = live.bin_status(msgs).collect()
     assert [(r.id, r.fillLevel) for r in out] == [("a", 2.0)]
+
+
+def test_stream_bursts_equal_batch_whatever_the_split(spark, data_root, scratch):
+    from kerbside.streaming.bursts import arrival_bursts, keep_arrival_bursts
+
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    _, files = _split_into_files(spark, data_root, src, 4)
+    for path, table in files[:2]:
+        pq.write_table(table, path)
+
+    def run():
+        stream = ingest.read_messages(spark, src, max_files_per_trigger=1)
+        keep_arrival_bursts(stream, f"{scratch}/bursts", f"{scratch}/ckpt").awaitTermination()
+
+    run()
+    for path, table in files[2:]:
+        pq.write_table(table, path)
+    run()
+    kept = spark.read.parquet(
+        ingest.store.latest_version_path(spark, f"{scratch}/bursts/bursts"))
+    want = arrival_bursts(spark.read.schema(FEED_MESSAGES).parquet(src))
+    assert _rows(kept, want.columns) == _rows(want, want.columns)
+
+
+def test_stream_bursts_with_dense_arrivals(spark, scratch):
+    import datetime as dt
+    import random
+
+    import pandas as pd
+
+    from kerbside.streaming.bursts import arrival_bursts, keep_arrival_bursts
+
+    rng = random.Random(4)
+    t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for i in range(900):
+        t += dt.timedelta(seconds=rng.choices([0, 0.5, 1, 5, 6, 60], [50, 50, 50, 50, 1, 1])[0])
+        rows.append(("bins", rng.randint(0, 1), i, t, "x"))
+    pdf = pd.DataFrame(rows, columns=["topic", "partition", "offset", "timestamp", "value"])
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    # mostly in arrival order, with one batch arriving late
+    chunks = [pdf.iloc[0:300], pdf.iloc[600:900], pdf.iloc[300:600]]
+    for i, chunk in enumerate(chunks):
+        pq.write_table(pa.Table.from_pandas(chunk, schema=ARROW_SCHEMA, preserve_index=False),
+                       os.path.join(src, f"part-{i:03d}.parquet"))
+        os.utime(os.path.join(src, f"part-{i:03d}.parquet"), (1000 + i, 1000 + i))
+    stream = ingest.read_messages(spark, src, max_files_per_trigger=1)
+    keep_arrival_bursts(stream, f"{scratch}/bursts", f"{scratch}/ckpt").awaitTermination()
+    kept = spark.read.parquet(
+        ingest.store.latest_version_path(spark, f"{scratch}/bursts/bursts"))
+    want = arrival_bursts(spark.read.schema(FEED_MESSAGES).parquet(src))
+    assert want.where(F.col("messages") == 100).count() > 0
+    assert _rows(kept, want.columns) == _rows(want, want.columns)
