@@ -21,16 +21,26 @@ from pyspark.sql import functions as F
 from kerbside.operators.cleaning import LOOKBACK_HOURS, clean_bins, instant, lookback_threshold
 from kerbside.operators.cleaning import valid_fill
 from kerbside.operators.routing import device_locations, zone_of, zone_route
+from kerbside.session import shared_dir
 
 
 def predict_fill_level(bins: DataFrame, as_of: datetime | str, horizon_hours: float = 24.0,
                        hours: int = LOOKBACK_HOURS) -> DataFrame:
+    """Per-bin fill forecast (see the module notes).
+
+    The window's clean readings are used twice (for the cycle start, then
+    for the fit), so they are checkpointed to the shared checkpoint folder:
+    the history is scanned and parsed once, and only the look-back window,
+    which grows with the reading rate and not with the history, is stored.
+    """
+    shared_dir(bins.sparkSession)
     rows = (
         clean_bins(bins)
         .where(F.col("dev_id").isNotNull() & valid_fill("fill_level")
                & (F.col("time") >= lookback_threshold(as_of, hours))
                & (F.col("time") <= instant(as_of)))
         .select("dev_id", "seq", "time", "fill_level")
+        .checkpoint(eager=True)
     )
     anchors = rows.groupBy("dev_id").agg(
         # lowest fill, the newest such reading: the start of the current filling cycle
