@@ -125,3 +125,32 @@ def scan_pedestrians(events: DataFrame) -> DataFrame:
         "seq", "dev_id", "region", F.col("datetime").alias("datetime_text"),
         parse_instant("datetime").alias("datetime"),
         parse_count("numVisitors").alias("num_visitors"))
+
+
+def footfall_anomalies(events: DataFrame, clean_history: DataFrame, zone: str,
+                       low: float = 0.1, high: float = 0.9, accuracy: int = 10_000) -> DataFrame:
+    """Counter messages whose count lies outside the history's [low, high] quantile band.
+
+    The band is per region and local hour (a few hundred rows at most),
+    joined to the messages on (region, local hour); messages without a
+    valid time or count, or without a band, are not judged.
+    """
+    q = F.percentile_approx("numvisitors", [low, high], accuracy)
+    bands = (
+        clean_history.groupBy("region", "local_hour").agg(q.alias("_q"))
+        .select("region", "local_hour", F.col("_q")[0].cast("double").alias("band_low"),
+                F.col("_q")[1].cast("double").alias("band_high"))
+    )
+    counted = (
+        scan_pedestrians(events)
+        .where(F.col("datetime").isNotNull() & F.col("num_visitors").isNotNull())
+        .withColumn("local_hour", local_hour("datetime", zone))
+    )
+    direction = (F.when(F.col("num_visitors") > F.col("band_high"), F.lit("high"))
+                 .when(F.col("num_visitors") < F.col("band_low"), F.lit("low")))
+    return (
+        counted.join(bands, ["region", "local_hour"], "inner")
+        .select("seq", "dev_id", "region", "datetime", "local_hour", "num_visitors",
+                "band_low", "band_high", direction.alias("direction"))
+        .where(F.col("direction").isNotNull())
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators import (
     cleaning, exports, footfall, forecast, monitoring, registry, routing, snapshots, status,
+    weather,
 )
 from kerbside.plans import jobs
 from kerbside.plans import settings as S
@@ -233,6 +234,17 @@ def footfall_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return footfall.footfall_quantiles(_clean_pedestrians(spark, root))
 
 
+def footfall_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Counter messages outside their region and hour's p10-p90 band."""
+    return footfall.footfall_anomalies(_table(spark, root, "footfall_events"),
+                                       _clean_pedestrians(spark, root), S.LOCAL_ZONE)
+
+
+def weather_hourly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and UTC hour: temperature, wind and rain figures."""
+    return weather.weather_hourly_summary(_weather(spark, root))
+
+
 def expected_footfall(spark: SparkSession, root: str) -> DataFrame:
     ticks = footfall.tick_grid(spark, S.HOURLY_FILL_START, S.HOURLY_FILL_END, 3600, True)
     return footfall.expected_footfall(ticks, footfall_profile(spark, root), S.LOCAL_ZONE)

@@ -128,3 +128,18 @@ def test_null_mean_gives_null_draw(spark):
     df = spark.createDataFrame([(None, 1), (2.0, 2)], "m double, id long")
     out = df.select("id", poisson_draw("m", hashed_uniform(1, "id")).alias("k")).orderBy("id")
     assert [r.k is None for r in out.collect()] == [True, False]
+
+
+def test_anomalies_flag_counts_outside_the_band(spark):
+    hist = R.footfall_history(
+        spark, [("r", "2024-01-01T00:00:00Z", v) for v in range(0, 101)])
+    clean = footfall.clean_pedestrians(hist, "2024-03-01 00:00:00", ZONE)
+    events = R.footfall_events(spark, [
+        (1, "p", "2024-04-01T11:00:00.1+11:00", "r", "95"),
+        (2, "p", "2024-04-01T11:05:00.1+11:00", "r", "50"),
+        (3, "p", "2024-04-01T11:10:00.1+11:00", "r", "3"),
+        (4, "p", "2024-04-01T11:10:00.1+11:00", "r", "n/a"),
+        (5, "p", "2024-04-01T05:00:00.1+11:00", "r", "500"),
+    ])
+    out = {r.seq: r.direction for r in footfall.footfall_anomalies(events, clean, ZONE).collect()}
+    assert out == {1: "high", 3: "low"}

@@ -20,6 +20,7 @@ PLAIN_QUERIES = [
     "pairwise_distances", "zone_fill_summary", "quarantine_messages", "predict_fill_level",
     "registry_drift", "bin_details", "weather_details", "arrival_bursts",
     "approx_device_count", "zone_assignment", "fill_footfall_hourly",
+    "weather_hourly_summary", "footfall_anomalies", "bins_due_for_collection",
 ]
 
 
