@@ -181,10 +181,10 @@ def zone_assignment(zoned: DataFrame) -> DataFrame:
     )
 
 
-def nearest_neighbour_order(ids: np.ndarray, lat: np.ndarray, lon: np.ndarray):
-    """Open path from the first id, always to the nearest unvisited (ties: first id).
+def nearest_neighbour_order(lat: np.ndarray, lon: np.ndarray):
+    """Open path from point 0, always to the nearest unvisited point (ties: lowest index).
 
-    ``ids`` must be sorted; O(n^2) time, O(n) memory.
+    Returns the visiting order and the leg lengths; O(n^2) time, O(n) memory.
     """
     n = len(ids)
     order = np.empty(n, dtype=np.int64)
@@ -207,15 +207,14 @@ def nearest_neighbour_order(ids: np.ndarray, lat: np.ndarray, lon: np.ndarray):
 
 
 def _route_zone(pdf: pd.DataFrame) -> pd.DataFrame:
+    # sorted by id, so index 0 is the smallest id and index ties favour smaller ids
     pdf = pdf.sort_values("dev_id", kind="stable").reset_index(drop=True)
-    ids = pdf["dev_id"].to_numpy()
-    order, legs = nearest_neighbour_order(
-        ids, pdf["latitude"].to_numpy(float), pdf["longitude"].to_numpy(float))
-    n = len(pdf)
+    order, legs = nearest_neighbour_order(pdf["latitude"].to_numpy(float),
+                                          pdf["longitude"].to_numpy(float))
     return pd.DataFrame({
-        "zone_lat": pdf["zone_lat"].to_numpy()[:n], "zone_lon": pdf["zone_lon"].to_numpy()[:n],
-        "stop_no": np.arange(1, n + 1, dtype=np.int64), "dev_id": ids[order],
-        "leg_distance": legs,
+        "zone_lat": pdf["zone_lat"].to_numpy(), "zone_lon": pdf["zone_lon"].to_numpy(),
+        "stop_no": np.arange(1, len(pdf) + 1, dtype=np.int64),
+        "dev_id": pdf["dev_id"].to_numpy()[order], "leg_distance": legs,
     })
 
 
