@@ -186,7 +186,7 @@ def nearest_neighbour_order(lat: np.ndarray, lon: np.ndarray):
 
     Returns the visiting order and the leg lengths; O(n^2) time, O(n) memory.
     """
-    n = len(ids)
+    n = len(lat)
     order = np.empty(n, dtype=np.int64)
     legs = np.zeros(n)
     visited = np.zeros(n, dtype=bool)
