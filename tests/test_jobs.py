@@ -156,3 +156,12 @@ def test_zone_collection_plan_routes_only_due_bins(spark):
     out = forecast.zone_collection_plan(R.bins(spark, rows), AS_OF).orderBy("stop_no").collect()
     assert [(r.stop_no, r.dev_id, r.reason) for r in out] == [(1, "a", "full"), (2, "b", "full")]
     assert out[1].leg_distance == pytest.approx(0.002)
+
+
+def test_command_line_runner(spark, data_root, scratch, capsys):
+    from kerbside.__main__ import main
+
+    assert main(["--list"]) == 0
+    assert "latest_fill_per_bin" in capsys.readouterr().out.split()
+    assert main(["sensor_count", f"{data_root}/sf0.001", f"{scratch}/out"]) == 0
+    assert spark.read.parquet(f"{scratch}/out").first().sensors > 0
