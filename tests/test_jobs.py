@@ -160,8 +160,17 @@ def test_zone_collection_plan_routes_only_due_bins(spark):
 
 def test_command_line_runner(spark, data_root, scratch, capsys):
     from kerbside.__main__ import main
-
-    assert main(["--list"]) == 0
-    assert "latest_fill_per_bin" in capsys.readouterr().out.split()
-    assert main(["sensor_count", f"{data_root}/sf0.001", f"{scratch}/out"]) == 0
-    assert spark.read.parquet(f"{scratch}/out").first().sensors > 0
+    from kerbside.session import CLUSTER_SETTINGS
+
+    before = {k: spark.conf.get(k, None) for k in CLUSTER_SETTINGS}
+    try:
+        assert main(["--list"]) == 0
+        assert "latest_fill_per_bin" in capsys.readouterr().out.split()
+        assert main(["sensor_count", f"{data_root}/sf0.001", f"{scratch}/out"]) == 0
+        assert spark.read.parquet(f"{scratch}/out").first().sensors > 0
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
