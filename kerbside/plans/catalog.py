@@ -408,7 +408,7 @@ def _keep(spark: SparkSession, root: str, name: str, build, keys, schema: str) -
     messages = ingest.read_messages(spark, _messages_path(root))
     query = live.keep_table(build(messages), keys, f"{base}/table", f"{base}/checkpoint")
     query.awaitTermination()
-    return live.read_table_version(spark, f"{base}/table", schema)
+    return live.read_kept_table(spark, f"{base}/table", keys, schema)
 
 
 def stream_bin_status(spark: SparkSession, root: str) -> DataFrame:

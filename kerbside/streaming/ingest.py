@@ -8,11 +8,12 @@ stations) and the live status table. Every write is keyed by the batch id:
 * history and quarantine rows land in ``ingest_batch=<id>`` partitions
   written with dynamic partition overwrite, so a retried batch replaces its
   own files and never duplicates rows;
-* registry and status are versioned tables; version ``<id>`` is the merge
-  of the newest version before ``<id>`` with the batch, so a retry rebuilds
-  the same version. Both merges are associative (min/max by an explicit
-  order), so the result does not depend on how messages are split into
-  batches or in what order partitions arrive.
+* registry and status are keyed tables (``kerbside.sources.keyed``): each
+  batch writes the rows it changed as its own delta partition, and readers
+  merge the newest compaction with later deltas. Both merges are
+  associative (min/max by an explicit order), so the result does not depend
+  on how messages are split into batches or in what order partitions
+  arrive, and a batch costs work in proportion to its own size.
 
 The checkpoint records which offsets each batch covered; a restart resumes
 after the last committed batch.
@@ -29,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.operators.cleaning import identifies_device
 from kerbside.operators.latest import latest_by
-from kerbside.sources import store
+from kerbside.sources import keyed
 from kerbside.sources.tables import FEED_MESSAGES
 from kerbside.streaming.decode import (
     BINS_TOPIC, DECODERS, PEDESTRIAN_TOPIC, WEATHER_TOPIC, WEATHER_FIELDS, rejection_reason,
@@ -91,11 +92,9 @@ def status_candidates(decoded: DataFrame, topic: str) -> DataFrame:
     return latest_by(rows, keys, order, [*order, *values])
 
 
-def merge_status(previous: DataFrame | None, candidates: DataFrame, topic: str) -> DataFrame:
-    if previous is None:
-        return candidates
-    both = previous.unionByName(candidates)
-    return status_candidates(both, topic)
+def status_merge(topic: str) -> Callable[[DataFrame], DataFrame]:
+    """Merge rule of status rows: the newest message per key wins."""
+    return lambda rows: status_candidates(rows, topic)
 
 
 def registry_candidates(decoded: DataFrame, topic: str) -> DataFrame:
@@ -111,25 +110,25 @@ def registry_candidates(decoded: DataFrame, topic: str) -> DataFrame:
     return first
 
 
-def merge_registry(previous: DataFrame | None, candidates: DataFrame, topic: str,
-                   known: DataFrame | None) -> DataFrame:
-    fresh = candidates
-    if known is not None:
-        fresh = fresh.join(known.select("dev_id").where(F.col("dev_id").isNotNull()),
-                           "dev_id", "left_anti")
-    if previous is None:
-        return fresh
-    both = previous.unionByName(fresh)
-    values = [c for c in both.columns if c not in ("dev_id", "partition", "offset")]
-    return latest_by(both, ["dev_id"], [-F.col("partition"), -F.col("offset")],
-                     ["partition", "offset", *values])
+def registry_merge(topic: str) -> Callable[[DataFrame], DataFrame]:
+    """Merge rule of registrations: the first message by (partition, offset) wins."""
+    def merge(rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns
+                  if c not in ("dev_id", "partition", "offset", keyed.BATCH_COLUMN)]
+        return latest_by(rows, ["dev_id"], [-F.col("partition"), -F.col("offset")],
+                         ["partition", "offset", *values])
+    return merge
 
 
-def _previous(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-    versions = [v for v in store.complete_versions(spark, table) if v < batch_id]
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table}/version={versions[-1]}")
+def read_status(spark: SparkSession, out_dir: str, topic: str) -> DataFrame | None:
+    """Current status rows an ingest keeps (with their ordering fields)."""
+    return keyed.read_current(spark, f"{out_dir}/status", status_merge(topic))
+
+
+def read_registry_additions(spark: SparkSession, out_dir: str,
+                            topic: str) -> DataFrame | None:
+    """New devices an ingest registered, from their first valid message."""
+    return keyed.read_current(spark, f"{out_dir}/registry_additions", registry_merge(topic))
 
 
 def _write_batch_partitioned(df: DataFrame, path: str, batch_id: int,
@@ -145,7 +144,6 @@ def feed_batch_writer(topic: str, out_dir: str,
     decode = DECODERS[topic]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch = batch.where(F.col("topic") == topic).persist()
         try:
             decoded = decode(batch).persist()
@@ -154,15 +152,16 @@ def feed_batch_writer(topic: str, out_dir: str,
             rejects = batch.withColumn("reason", rejection_reason("value")).where(
                 F.col("reason").isNotNull())
             _write_batch_partitioned(rejects, f"{out_dir}/quarantine", batch_id, [])
-            status_table = f"{out_dir}/status"
-            merged = merge_status(_previous(spark, status_table, batch_id),
-                                  status_candidates(decoded, topic), topic)
-            store.write_version(merged, status_table, batch_id)
+            keyed.keep(status_candidates(decoded, topic), f"{out_dir}/status", batch_id,
+                       status_merge(topic))
             if topic in (BINS_TOPIC, WEATHER_TOPIC):
-                registry_table = f"{out_dir}/registry_additions"
-                reg = merge_registry(_previous(spark, registry_table, batch_id),
-                                     registry_candidates(decoded, topic), topic, known_devices)
-                store.write_version(reg, registry_table, batch_id)
+                fresh = registry_candidates(decoded, topic)
+                if known_devices is not None:
+                    fresh = fresh.join(
+                        known_devices.select("dev_id").where(F.col("dev_id").isNotNull()),
+                        "dev_id", "left_anti")
+                keyed.keep(fresh, f"{out_dir}/registry_additions", batch_id,
+                           registry_merge(topic))
             decoded.unpersist()
         finally:
             batch.unpersist()

@@ -3,8 +3,8 @@
 The state store holds one aggregate row per device (not per reading), so
 state grows with the fleet, needs no watermark and accepts any lateness.
 Each trigger emits the keys it changed (update mode); ``foreachBatch``
-upserts them into a versioned table numbered by batch id, so a retried
-batch rewrites the same version and a restart resumes from the checkpoint.
+records them as that batch's delta of a keyed table, so a retried batch
+rewrites only its own delta and a restart resumes from the checkpoint.
 Because the aggregates are max/min by an explicit order, the final table
 does not depend on how the stream was split into batches.
 """
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.operators.cleaning import identifies_device, merged_fill, valid_fill
-from kerbside.sources import store
+from kerbside.operators.latest import latest_by
+from kerbside.sources import keyed
 from kerbside.streaming.decode import decode_bins, decode_pedestrians, decode_weather
 from kerbside.streaming.ingest import STATUS_ORDER, BINS_TOPIC, WEATHER_TOPIC, PEDESTRIAN_TOPIC
 
@@ -90,30 +91,34 @@ def registry_additions(messages: DataFrame) -> DataFrame:
     )
 
 
-def upsert_writer(table: str, keys: Sequence[str]):
-    """``foreachBatch`` function: replace changed keys in the versioned ``table``."""
-    keys = list(keys)
+def newest_batch_wins(keys: Sequence[str]):
+    """Merge rule of update-mode output: each key's row from the newest batch.
 
-    def write(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        versions = [v for v in store.complete_versions(spark, table) if v < batch_id]
-        merged = changed
-        if versions:
-            old = spark.read.parquet(f"{table}/version={versions[-1]}")
-            cond = [old[k].eqNullSafe(changed[k]) for k in keys]
-            kept = old.join(changed.select(*keys), cond, "left_anti")
-            merged = kept.unionByName(changed)
-        store.write_version(merged, table, batch_id)
+    In update mode a batch emits the whole current aggregate of every key
+    it changed, so the newest emitted row of a key is its current row.
+    """
+    keys = list(keys)
 
-    return write
+    def merge(rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in keys]
+        return latest_by(rows, keys, [keyed.BATCH_COLUMN], values)
+    return merge
 
 
 def keep_table(aggregate: DataFrame, keys: Sequence[str], table: str, checkpoint: str,
-               available_now: bool = True, processing_time: str | None = None
-               ) -> StreamingQuery:
-    """Run a streaming aggregate in update mode, upserting into ``table``."""
+               available_now: bool = True, processing_time: str | None = None,
+               compact_every: int = 100) -> StreamingQuery:
+    """Run a streaming aggregate in update mode, keeping ``table`` current.
+
+    Each batch writes only the keys it changed (``kerbside.sources.keyed``).
+    """
+    merge = newest_batch_wins(keys)
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        keyed.keep(changed, table, batch_id, merge, compact_every)
+
     writer = (aggregate.writeStream.outputMode("update")
-              .foreachBatch(upsert_writer(table, keys))
+              .foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
@@ -122,12 +127,13 @@ def keep_table(aggregate: DataFrame, keys: Sequence[str], table: str, checkpoint
     return writer.start()
 
 
-def read_table_version(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """Newest version of a kept table, or an empty frame with ``schema``."""
-    df = store.read_latest(spark, table)
+def read_kept_table(spark: SparkSession, table: str, keys: Sequence[str],
+                    schema: str) -> DataFrame:
+    """Current rows of a kept table, or an empty frame with ``schema``."""
+    df = keyed.read_current(spark, table, newest_batch_wins(keys))
     if df is None:
         return spark.createDataFrame([], schema)
-    return df
+    return df.drop(keyed.BATCH_COLUMN)
 
 
 def registry_with_additions(registry: DataFrame, additions: DataFrame) -> DataFrame:

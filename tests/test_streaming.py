@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from kerbside.sources import store
 from kerbside.sources.tables import FEED_MESSAGES
 from kerbside.streaming import decode, ingest
 from kerbside.streaming import status as live
@@ -73,14 +74,12 @@ def test_ingest_equals_batch_after_restart(spark, data_root, scratch, topic):
     assert _rows(rejects, ["partition", "offset", "reason"]) == _rows(
         expected, ["partition", "offset", "reason"])
 
-    status = spark.read.parquet(
-        ingest.store.latest_version_path(spark, f"{out}/status"))
+    status = ingest.read_status(spark, out, topic)
     want = ingest.status_candidates(batch, topic)
     assert _rows(status, want.columns) == _rows(want, want.columns)
 
     if topic != decode.PEDESTRIAN_TOPIC:
-        reg = spark.read.parquet(
-            ingest.store.latest_version_path(spark, f"{out}/registry_additions"))
+        reg = ingest.read_registry_additions(spark, out, topic)
         want = ingest.registry_candidates(batch, topic).join(known, "dev_id", "left_anti")
         assert _rows(reg, want.columns) == _rows(want, want.columns)
 
@@ -95,7 +94,7 @@ def test_live_status_and_flagship_equal_batch(spark, data_root, scratch):
     def run(name, build, keys):
         stream = ingest.read_messages(spark, src, max_files_per_trigger=2)
         live.keep_table(build(stream), keys, f"{scratch}/{name}",
-                        f"{scratch}/{name}-ckpt").awaitTermination()
+                        f"{scratch}/{name}-ckpt", compact_every=2).awaitTermination()
 
     jobs = [("status", live.bin_status, ["id"]), ("fill", live.latest_fill, ["dev_id"]),
             ("peds", live.pedestrian_status, ["id", "region"]),
@@ -109,7 +108,7 @@ def test_live_status_and_flagship_equal_batch(spark, data_root, scratch):
 
     messages = spark.read.schema(FEED_MESSAGES).parquet(src)
     for name, build, keys in jobs:
-        kept = live.read_table_version(spark, f"{scratch}/{name}", "x int")
+        kept = live.read_kept_table(spark, f"{scratch}/{name}", keys, "x int")
         want = build(messages)
         assert _rows(kept, want.columns) == _rows(want, want.columns), name
 
@@ -159,7 +158,7 @@ def test_stream_bursts_equal_batch_whatever_the_split(spark, data_root, scratch)
         pq.write_table(table, path)
     run()
     kept = spark.read.parquet(
-        ingest.store.latest_version_path(spark, f"{scratch}/bursts/bursts"))
+        store.latest_version_path(spark, f"{scratch}/bursts/bursts"))
     want = arrival_bursts(spark.read.schema(FEED_MESSAGES).parquet(src))
     assert _rows(kept, want.columns) == _rows(want, want.columns)
 
@@ -190,7 +189,7 @@ def test_stream_bursts_with_dense_arrivals(spark, scratch):
     stream = ingest.read_messages(spark, src, max_files_per_trigger=1)
     keep_arrival_bursts(stream, f"{scratch}/bursts", f"{scratch}/ckpt").awaitTermination()
     kept = spark.read.parquet(
-        ingest.store.latest_version_path(spark, f"{scratch}/bursts/bursts"))
+        store.latest_version_path(spark, f"{scratch}/bursts/bursts"))
     want = arrival_bursts(spark.read.schema(FEED_MESSAGES).parquet(src))
     assert want.where(F.col("messages") == 100).count() > 0
     assert _rows(kept, want.columns) == _rows(want, want.columns)
