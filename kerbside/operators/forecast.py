@@ -18,10 +18,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.operators.cleaning import LOOKBACK_HOURS, clean_bins, instant, lookback_threshold
+from kerbside.operators.cleaning import (
+    LOOKBACK_HOURS, clean_bins, instant, lookback_threshold, typed_bins,
+)
 from kerbside.operators.cleaning import valid_fill
 from kerbside.operators.routing import device_locations, zone_of, zone_route
-from kerbside.session import shared_dir
+from kerbside.session import materialize
 
 
 def predict_fill_level(bins: DataFrame, as_of: datetime | str, horizon_hours: float = 24.0,
@@ -29,19 +31,18 @@ def predict_fill_level(bins: DataFrame, as_of: datetime | str, horizon_hours: fl
     """Per-bin fill forecast (see the module notes).
 
     The window's clean readings are used twice (for the cycle start, then
-    for the fit), so they are checkpointed to the shared checkpoint folder:
-    the history is scanned and parsed once, and only the look-back window,
-    which grows with the reading rate and not with the history, is stored.
+    for the fit), so they are written once to the shared folder: the
+    history is scanned and parsed once, and only the look-back window, which
+    grows with the reading rate and not with the history, is stored.
     """
-    shared_dir(bins.sparkSession)
     rows = (
         clean_bins(bins)
         .where(F.col("dev_id").isNotNull() & valid_fill("fill_level")
                & (F.col("time") >= lookback_threshold(as_of, hours))
                & (F.col("time") <= instant(as_of)))
         .select("dev_id", "seq", "time", "fill_level")
-        .checkpoint(eager=True)
     )
+    rows = materialize(rows, "forecast_window")
     anchors = rows.groupBy("dev_id").agg(
         # lowest fill, the newest such reading: the start of the current filling cycle
         F.max_by("time", F.struct(-F.col("fill_level"), F.col("time"))).alias("cycle_start"),
@@ -86,13 +87,20 @@ def bins_due_for_collection(bins: DataFrame, as_of: datetime | str, threshold: f
     ``horizon_hours`` ('filling'). Both inputs are per-bin aggregates, so
     the join between them is on one row per bin.
     """
-    forecast = predict_fill_level(bins, as_of, horizon_hours, hours)
+    # The look-back window of located readings feeds both the forecast and the
+    # positions; writing it once means the history is scanned and parsed once.
+    window = materialize(
+        typed_bins(bins)
+        .where((F.col("time") >= lookback_threshold(as_of, hours))
+               & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()),
+        "collection_window")
+    forecast = predict_fill_level(window, as_of, horizon_hours, hours)
     hours_to_threshold = F.when(
         F.col("fill_rate_per_hour") > 0,
         (F.lit(threshold) - F.col("last_fill")) / F.col("fill_rate_per_hour"))
     reason = (F.when(F.col("last_fill") >= threshold, F.lit("full"))
               .when(hours_to_threshold <= horizon_hours, F.lit("filling")))
-    located = device_locations(bins, as_of, hours).select(
+    located = device_locations(window, as_of, hours).select(
         "dev_id", "latitude", "longitude", *zone_of(cells_per_degree))
     return (
         forecast.select("dev_id", "last_time", "last_fill", "predicted_fill",

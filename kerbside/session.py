@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -74,3 +74,15 @@ def configure(builder: SparkSession.Builder,
     for key, value in {**CLUSTER_SETTINGS, **(overrides or {})}.items():
         builder = builder.config(key, value)
     return builder
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared folder and read it back.
+
+    For an intermediate result used more than once: it is computed in one
+    job, survives lost executors (it lives on shared storage, not in
+    executor memory) and cuts the lineage of what is built on it.
+    """
+    path = job_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
