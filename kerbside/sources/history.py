@@ -29,13 +29,15 @@ TYPED_BIN_SCHEMA = (
 def write_typed_history(bins: DataFrame, path: str) -> None:
     """Write readings (raw or typed) as the typed, date-partitioned history.
 
-    Rows are clustered by event date (one shuffle) and sorted by device
-    inside each file, so Parquet min/max statistics let single-device
-    lookups skip most row groups.
+    Rows are clustered by event date (one shuffle, through a rebalance hint
+    so adaptive execution splits a day that is much larger than the others
+    instead of writing it from one task) and sorted by device inside each
+    file, so Parquet min/max statistics let single-device lookups skip most
+    row groups.
     """
     typed = typed_bins(bins).select(*TYPED_BIN_COLUMNS).withColumn("event_date",
                                                                    utc_date("time"))
-    (typed.repartition("event_date")
+    (typed.hint("rebalance", "event_date")
           .sortWithinPartitions("dev_id", "time")
           .write.mode("errorifexists").partitionBy("event_date").parquet(path))
 

@@ -133,9 +133,14 @@ def read_registry_additions(spark: SparkSession, out_dir: str,
 
 def _write_batch_partitioned(df: DataFrame, path: str, batch_id: int,
                              partitions: list[str]) -> None:
-    (df.withColumn(BATCH_COLUMN, F.lit(batch_id))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partitions, BATCH_COLUMN).parquet(path))
+    # Clustering rows by the partition columns first gives one file per
+    # partition and task group instead of one per task and partition; the
+    # rebalance hint lets adaptive execution split an oversized partition.
+    rows = df.withColumn(BATCH_COLUMN, F.lit(batch_id))
+    if partitions:
+        rows = rows.hint("rebalance", *partitions)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partitions, BATCH_COLUMN).parquet(path))
 
 
 def feed_batch_writer(topic: str, out_dir: str,
