@@ -136,7 +136,7 @@ def load_backfill(history: DataFrame, backfill: DataFrame, as_of: datetime | str
         return rows.limit(0)
     if table is None:
         return rows
-    (rows.withColumn("event_date", utc_date("time"))
+    (rows.withColumn("event_date", utc_date("time")).hint("rebalance", "event_date")
          .write.mode("append").partitionBy("event_date").parquet(table))
     return spark.read.parquet(table).drop("event_date").select(*rows.columns)
 
@@ -148,8 +148,13 @@ def export_csv(rows: DataFrame, path: str) -> str:
 
 
 def write_partitioned_history(rows: DataFrame, path: str) -> DataFrame:
-    """Append typed history partitioned by ``event_date`` and read it back."""
-    rows.write.mode("append").partitionBy("event_date").parquet(path)
+    """Append typed history partitioned by ``event_date`` and read it back.
+
+    Rows are clustered by date before the write (a rebalance, so a busy day
+    is split across tasks) to avoid one small file per task and day.
+    """
+    rows.hint("rebalance", "event_date").write.mode("append").partitionBy(
+        "event_date").parquet(path)
     return rows.sparkSession.read.parquet(path)
 
 
