@@ -28,7 +28,7 @@ ORDER = ["timestamp", "partition", "offset"]
 
 
 def arrival_bursts(messages: DataFrame, gap_seconds: float = 5.0, cap: int = 100,
-                   bucket_seconds: int = 3600) -> DataFrame:
+                   bucket_seconds: int = 60) -> DataFrame:
     rows = messages.select("topic", "timestamp", "partition", "offset").withColumn(
         "_bucket", F.floor(F.unix_micros("timestamp") / (bucket_seconds * 1_000_000)))
     keys = ["topic"]
@@ -78,7 +78,7 @@ def _bursts_with_first_key(messages: DataFrame, gap_seconds: float, cap: int,
 
 
 def burst_batch_writer(out_dir: str, gap_seconds: float = 5.0, cap: int = 100,
-                       bucket_seconds: int = 3600):
+                       bucket_seconds: int = 60):
     """``foreachBatch`` function keeping the burst table of a message stream.
 
     Each batch is appended to a message log (one partition per batch id, so a
