@@ -44,11 +44,6 @@ def lookback_threshold(as_of: datetime | str, hours: int = LOOKBACK_HOURS) -> Co
     return instant(as_of) - F.make_dt_interval(F.lit(0), F.lit(hours))
 
 
-def with_time(df: DataFrame, source: str = "time", target: str = "time") -> DataFrame:
-    """Replace or add ``target`` with the parsed instant of ``source``."""
-    return df.withColumn(target, parse_instant(source))
-
-
 def parse_time(bins: DataFrame) -> DataFrame:
     """Rows with a valid event time, as ``seq, dev_id, time_text, time``."""
     return (
