@@ -18,6 +18,7 @@ from kerbside.plans import jobs
 from kerbside.plans import settings as S
 from kerbside.session import job_dir, use_utc
 from kerbside.sources import store
+from kerbside.sources.history import read_typed_history
 from kerbside.sources.tables import read_table, table_path
 from kerbside.streaming import bursts, decode, ingest
 from kerbside.streaming import status as live
@@ -204,6 +205,16 @@ def newest_footfall(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.newest_footfall(_table(spark, root, "footfall_events"), S.NEWEST_FOOTFALL)
 
 
+def typed_bin_history(spark: SparkSession, root: str) -> DataFrame:
+    """Replays dropped, time and position parsed once, written by UTC event date.
+
+    The table the scheduled look-back jobs read with partition pruning.
+    """
+    path = job_dir(spark, "typed_bin_history")
+    jobs.compact_typed_history(_bins(spark, root), path)
+    return read_typed_history(spark, path)
+
+
 def dedupe_history(spark: SparkSession, root: str) -> DataFrame:
     """Replays removed; the compacted history is written under the shared folder."""
     rows = cleaning.dedupe_history(_bins(spark, root))

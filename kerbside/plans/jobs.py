@@ -18,6 +18,7 @@ from kerbside.functions.numbers import parse_measure
 from kerbside.functions.timeparse import parse_instant, utc_date
 from kerbside.operators import routing, snapshots
 from kerbside.operators.cleaning import instant, typed_bins
+from kerbside.session import materialize
 from kerbside.sources import store
 from kerbside.sources.history import write_typed_history
 
@@ -81,16 +82,18 @@ def relay_new_rows(readings: DataFrame, cursor: datetime | str, topic_dir: str |
     Replayed copies (same ``seq``) are sent once. The new cursor is the
     newest time sent; it is one value, computed by an aggregate and stored
     as a new version of ``cursor_table`` after the messages are written.
+    The selected messages are written once under the shared folder, so the
+    history is scanned once for the messages, the cursor and the result.
     """
     columns = readings.columns
-    rows = (
+    rows = materialize(
         readings.withColumn("_t", parse_instant("time"))
         .where(F.col("_t") > instant(cursor))
         .distinct()
         .select("seq", F.col("_t").alias("time"),
                 F.to_json(F.struct(*[F.col(c) for c in columns]),
-                          {"ignoreNullFields": "false"}).alias("value"))
-    )
+                          {"ignoreNullFields": "false"}).alias("value")),
+        "relay_selection")
     newest = rows.agg(F.max(F.unix_micros("time")).alias("t")).first()["t"]
     if newest is None:
         return rows.withColumn("next_cursor", F.lit(None).cast("timestamp")).limit(0)
