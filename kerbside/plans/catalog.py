@@ -391,6 +391,21 @@ def arrival_bursts(spark: SparkSession, root: str) -> DataFrame:
     return bursts.arrival_bursts(_table(spark, root, "feed_messages"))
 
 
+def stream_arrival_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival bursts kept from the message stream, read after draining it."""
+    use_utc(spark)
+    base = job_dir(spark, "live_arrival_bursts")
+    query = bursts.keep_arrival_bursts(ingest.read_messages(spark, _messages_path(root)),
+                                       f"{base}/out", f"{base}/checkpoint")
+    query.awaitTermination()
+    kept = store.read_latest(spark, f"{base}/out/bursts")
+    if kept is None:
+        return spark.createDataFrame(
+            [], "topic string, burst_no bigint, first_arrival timestamp, "
+                "last_arrival timestamp, messages bigint")
+    return kept.select("topic", "burst_no", "first_arrival", "last_arrival", "messages")
+
+
 def _ingest(spark: SparkSession, root: str, topic: str, registry_table: str | None):
     use_utc(spark)
     base = job_dir(spark, f"ingest_{topic}")
