@@ -1,0 +1 @@
+"""Column expressions: event-time, position and number parsing, seeded Poisson draws."""

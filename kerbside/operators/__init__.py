@@ -1,0 +1 @@
+"""DataFrame operators: cleaning, status, snapshots, registry, monitoring, footfall, routing."""

@@ -1,0 +1 @@
+"""Table schemas and readers, versioned and keyed file stores, typed history, connectors."""

@@ -1,0 +1 @@
+"""Structured Streaming: message decoding, fan-out ingest, live tables, arrival bursts."""
