@@ -108,3 +108,53 @@ def test_strict_rules_keep_only_the_narrow_forms(spark):
     got = _one_column(spark, positions, parse_lat_lon_text)
     assert [None if r is None else (r["latitude"], r["longitude"]) for r in got] == [
         (-37.8, 144.9), None, None, None, None]
+
+
+def _python_instant(text):
+    """Plain-Python statement of the accepted time rule, for comparison."""
+    import re
+
+    if text is None:
+        return None
+    m = re.fullmatch(r'\s*\{\s*"\$date"\s*:\s*"([^"\\]*)"\s*\}\s*', text)
+    if m:
+        text = m.group(1)
+    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?"
+                     r"(Z|([+-])(\d{2}):(\d{2}))", text)
+    if not m:
+        return None
+    y, mo, d, h, mi, s, frac, zone, sign, oh, om = m.groups()
+    try:
+        local = dt.datetime(int(y), int(mo), int(d), int(h), int(mi), int(s))
+    except ValueError:
+        return None
+    if zone != "Z" and (int(oh) > 18 or int(om) > 59):
+        return None
+    micros = int((frac or "").ljust(6, "0")[:6])
+    offset = dt.timedelta(0) if zone == "Z" else (1 if sign == "+" else -1) * dt.timedelta(
+        hours=int(oh), minutes=int(om))
+    return local - offset + dt.timedelta(microseconds=micros)
+
+
+def test_parse_matches_the_rule_on_random_spellings(spark):
+    import random
+
+    rng = random.Random(8)
+    values = []
+    for _ in range(3000):
+        y = rng.choice([1999, 2000, 2023, 2024, 2100])
+        parts = [f"{y:04d}", f"{rng.randint(0, 13):02d}", f"{rng.randint(0, 32):02d}",
+                 f"{rng.randint(0, 25):02d}", f"{rng.randint(0, 61):02d}",
+                 f"{rng.randint(0, 61):02d}"]
+        text = f"{parts[0]}-{parts[1]}-{parts[2]}T{parts[3]}:{parts[4]}:{parts[5]}"
+        if rng.random() < 0.5:
+            text += "." + "".join(rng.choice("0123456789") for _ in range(rng.randint(0, 10)))
+        text += rng.choice(["Z", "+11:00", "-05:30", "+10:00", "+19:00", "", "z", "+1100"])
+        if rng.random() < 0.2:
+            text = '{"$date": "' + text + '"}'
+        if rng.random() < 0.05:
+            text = " " + text
+        values.append(text)
+    got = _one_column(spark, values, parse_instant)
+    assert got == [_python_instant(v) for v in values]
+    assert sum(g is not None for g in got) > 300
