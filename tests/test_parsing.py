@@ -158,3 +158,57 @@ def test_parse_matches_the_rule_on_random_spellings(spark):
     got = _one_column(spark, values, parse_instant)
     assert got == [_python_instant(v) for v in values]
     assert sum(g is not None for g in got) > 300
+
+
+def _python_position(text):
+    """Plain-Python statement of the usable-position rule, for comparison."""
+    import json
+    import math
+    import re
+
+    if text is None:
+        return None
+    number = r"[+-]?\d+(\.\d+)?"
+    if re.fullmatch(rf"\s*{number}\s*,\s*{number}\s*", text):
+        a, b = text.split(",")
+        return (float(a.strip()), float(b.strip()))
+    if not text.lstrip().startswith("{"):
+        return None
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        return None
+    if not isinstance(obj, dict):
+        return None
+    lat, lon = obj.get("lat"), obj.get("lon")
+    if any(isinstance(v, bool) or not isinstance(v, (int, float)) for v in (lat, lon)):
+        return None
+    if not (math.isfinite(lat) and math.isfinite(lon)):
+        return None
+    return (float(lat), float(lon))
+
+
+def test_positions_match_the_rule_on_random_spellings(spark):
+    import random
+
+    rng = random.Random(9)
+
+    def num():
+        return rng.choice(["-37.8136", "144.9631", "0", "-0.5", "12", "1e3", "NaN", "", "abc"])
+
+    values = []
+    for _ in range(2000):
+        kind = rng.random()
+        a, b = num(), num()
+        if kind < 0.4:
+            values.append(f"{rng.choice(['', ' '])}{a}{rng.choice([',', ', ', ' ,'])}{b}")
+        elif kind < 0.8:
+            body = rng.choice([f'"lon": {b}, "lat": {a}', f'"lat": {a}, "lon": {b}',
+                               f'"lat": "{a}", "lon": {b}', f'"lat": {a}'])
+            values.append("{" + body + rng.choice(["}", ""]))
+        else:
+            values.append(rng.choice([a, None, "", f"{a}, {b}, {a}"]))
+    got = _one_column(spark, values, lambda c: parse_lat_lon(c))
+    pairs = [None if r is None else (r["latitude"], r["longitude"]) for r in got]
+    assert pairs == [_python_position(v) for v in values]
+    assert sum(p is not None for p in pairs) > 200
