@@ -62,3 +62,18 @@ def test_running_scans_are_bucketed(spark, root, name):
 def test_lookups_push_the_device_filter_to_the_scan(spark, root):
     plan = _plan(spark, root, "bin_status_lookup")
     assert "EqualTo(dev_id,lvl7-1a9599)" in plan.split("PushedFilters: ")[1].split("]")[0]
+
+
+@pytest.mark.parametrize("name, unused", [
+    ("latest_fill_per_bin", ["temperature", "battery", "distance", "sensor_name"]),
+    ("sensor_count", ["time", "lat_long", "temperature", "filllevel"]),
+    ("footfall_profile", []),
+    ("device_locations", ["temperature", "battery", "distance", "filllevel", "fill_level"]),
+])
+def test_scans_read_only_the_columns_used(spark, root, name, unused):
+    plan = _plan(spark, root, name)
+    schemas = [part.split("\n")[0] for part in plan.split("ReadSchema: ")[1:]]
+    assert schemas
+    for schema in schemas:
+        for column in unused:
+            assert f"{column}:" not in schema
