@@ -12,6 +12,8 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
+import regex
+
 _BEFORE_WORD = re.compile(r"(?= \S)")
 
 
@@ -55,11 +57,7 @@ class PieceMemo:
         missing: set[str] = set()
         chars = 0
         for text in texts:
-            keys = piece_keys(text)
-            new = set(keys).difference(self.values)
-            if any(map(_irregular, new)):
-                keys = [piece + " " for piece in _BEFORE_WORD.split(text) if piece]
-                new = set(keys).difference(self.values)
+            keys, new = self._cut(text)
             missing |= new
             waiting.append(keys)
             chars += len(text)
@@ -68,12 +66,41 @@ class PieceMemo:
                 waiting, missing, chars = [], set(), 0
         yield from self._answer(waiting, missing)
 
+    def _cut(self, text: str) -> tuple[list[str], set[str]]:
+        """Keys of the text's pieces, and those without a value so far."""
+        keys = piece_keys(text)
+        new = set(keys).difference(self.values)
+        if any(map(_irregular, new)):
+            keys = [piece + " " for piece in _BEFORE_WORD.split(text) if piece]
+            new = set(keys).difference(self.values)
+        return keys, new
+
+    piece_text = staticmethod(piece_text)
+
     def _answer(self, waiting: list[list[str]], missing: set[str]) -> Iterator[Iterator[Any]]:
         if missing:
             new = list(missing)
-            self.values.update(zip(new, self.compute([piece_text(key) for key in new])))
+            self.values.update(zip(new, self.compute([self.piece_text(key) for key in new])))
             self.held += sum(map(len, new)) + 100 * len(new)
         for keys in waiting:
             yield map(self.values.__getitem__, keys)
         if self.held > self.limit:
             self.values, self.held = {}, 0
+
+
+# White space to str.split(), yet not in Unicode's White_Space property.
+_SEPARATORS = re.compile("[\x1c-\x1f]")
+_WHITE_SPACE = regex.compile(r"\p{White_Space}+")
+
+
+class WordMemo(PieceMemo):
+    """As :class:`PieceMemo`, for tokenizers that drop white space: a piece is a run of other characters."""
+
+    def _cut(self, text: str) -> tuple[list[str], set[str]]:
+        if _SEPARATORS.search(text):
+            keys = [word for word in _WHITE_SPACE.split(text) if word]
+        else:
+            keys = text.split()
+        return keys, set(keys).difference(self.values)
+
+    piece_text = staticmethod(str)
