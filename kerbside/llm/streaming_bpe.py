@@ -31,6 +31,7 @@ from kerbside.sources.tables import read_table
 # A line break, which ends a run of visible characters here, comes first.
 WORD_PATTERN = r"\n|'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 NO_RANK = 1 << 60
+RUN_IDS = 1 << 16  # ids decoded at a time
 KEPT_WORDS = 500_000  # distinct words a worker remembers before it starts anew
 RESULT = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
 
@@ -191,8 +192,14 @@ class TextDecoder:
                 started = True
 
 
-_encoder, _decoder = lru_cache(maxsize=2)(WordEncoder), lru_cache(maxsize=2)(TextDecoder)
-RUN_IDS = 1 << 16
+@lru_cache(maxsize=2)
+def _encoder(path: str) -> WordEncoder:
+    return WordEncoder(path)
+
+
+@lru_cache(maxsize=2)
+def _decoder(path: str) -> TextDecoder:
+    return TextDecoder(path)
 
 
 def _sha256(parts: Iterable[str]) -> str:

@@ -132,7 +132,9 @@ class TokenCounter:
         return [sum(values) for values in self.memo.lookup(texts)]
 
 
-_counter = lru_cache(maxsize=2)(TokenCounter)
+@lru_cache(maxsize=2)
+def _counter(path: str) -> TokenCounter:
+    return TokenCounter(path)
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 512) -> DataFrame:

@@ -180,7 +180,9 @@ class IdEncoder:
         return map(b"".join, self.memo.lookup(texts))
 
 
-_encoder = lru_cache(maxsize=2)(IdEncoder)
+@lru_cache(maxsize=2)
+def _encoder(path: str) -> IdEncoder:
+    return IdEncoder(path)
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> None:
