@@ -19,6 +19,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.llm.clustering import spherical_k_means
 from kerbside.llm.sampling import sample_per_class
 from kerbside.sources.tables import read_table
 
@@ -73,21 +74,6 @@ class LanguageModel:
                            bool(score < self.radius[k]))
 
 
-def spherical_k_means(rows: np.ndarray, clusters: int, rounds: int = 15) -> np.ndarray:
-    """Centroids of unit length; starts from rows far from each other, so repeated runs agree."""
-    centres = rows[:1]
-    while len(centres) < min(clusters, len(rows)):
-        farthest = (rows @ centres.T).max(axis=1).argmin()
-        centres = np.concatenate([centres, rows[farthest:farthest + 1]])
-    for _ in range(rounds):
-        own = (rows @ centres.T).argmax(axis=1)
-        sums = np.zeros_like(centres)
-        np.add.at(sums, own, rows)
-        length = np.linalg.norm(sums, axis=1, keepdims=True)
-        centres = np.where(length > 0, sums / np.maximum(length, 1e-12), centres)
-    return centres
-
-
 def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     """In how many rows of ``text`` each trigram slot occurs, and the number of rows."""
 
