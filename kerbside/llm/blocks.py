@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 
 def over_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.RecordBatch],
-                schema: str) -> DataFrame:
+                schema: str, least_rows: int = 1) -> DataFrame:
     """Apply ``function`` to the rows of each value of the bigint columns ``keys``.
 
+    Small groups are handed over together until they make ``least_rows`` rows.
+
     Unlike a grouped pandas function this sets up nothing per group, which
     matters where most groups hold a few rows. A group is held in memory, so
     the caller bounds its size.
@@ -21,12 +23,13 @@ def over_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table],
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
+        rows = 0
         for part in parts:
             if not part.num_rows:
                 continue
-            if held and not _same_key(held[-1], part):
+            if rows >= least_rows and not _same_key(held[-1], part):
                 yield function(pa.Table.from_batches(held))
-                held = []
+                held, rows = [], 0
             changed = np.zeros(part.num_rows - 1, bool)
             for key in keys:
                 values = part.column(key).to_numpy()
@@ -34,9 +37,10 @@ def over_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table],
             cuts = [0, *(np.flatnonzero(changed) + 1).tolist(), part.num_rows]
             for start, end in zip(cuts[:-1], cuts[1:]):
                 held.append(part.slice(start, end - start))
-                if end < part.num_rows:
+                rows += end - start
+                if end < part.num_rows and rows >= least_rows:
                     yield function(pa.Table.from_batches(held))
-                    held = []
+                    held, rows = [], 0
         if held:
             yield function(pa.Table.from_batches(held))
 

@@ -14,6 +14,7 @@ loose group, and whole sets are multiplied within loose groups only.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,10 +28,8 @@ from kerbside.llm.shingles import mixed, shingle_sets
 from kerbside.session import materialize
 from kerbside.sources.tables import read_table
 
-PERCENT = 90
-KEYS = 10  # smallest hashes by which documents meet
-SKETCH = 32  # smallest hashes that are compared when they meet
-SKETCH_OVERLAP = 0.4  # far below the overlap of linked documents' sketches (over 0.8)
+SKETCH = 32  # smallest hashes that are compared when documents meet
+SKETCH_SHARE = 0.44  # of the wanted similarity; sketches of linked documents overlap far more
 BLOCK_ROWS = 2_048
 BLOCK_HASHES = 2_000_000
 COLUMNS = 4_096  # n-grams multiplied at a time
@@ -38,7 +37,7 @@ SUMMARY = "doc_id bigint, n_shingles bigint, sum bigint, xor bigint, sketch bina
 LINKS = "id bigint, other bigint"
 
 
-def set_summaries(docs: DataFrame, width: int = 3) -> DataFrame:
+def set_summaries(docs: DataFrame, width: int) -> DataFrame:
     """Size, two fingerprints and smallest hashes of each document's set of word n-grams."""
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,30 +104,30 @@ def linked_roots(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.
         ["id", "other"])
 
 
-def _block(rows: pa.Table) -> tuple[list[tuple[np.ndarray, np.ndarray, list[np.ndarray]]], bool]:
-    """Ids, set sizes and hashes of a block's two parts, and whether both are the same part."""
+def _block(rows: pa.Table) -> list[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
+    """Ids, set sizes and hashes of a block's two parts, or of its one part."""
     part, low, high = (rows.column(name).to_numpy() for name in ("part", "low", "high"))
     hashes = [np.frombuffer(own, np.uint64) for own in rows.column("hashes").to_pylist()]
     ids, size = rows.column("doc_id").to_numpy(), rows.column("n_shingles").to_numpy()
-    same = low[0] == high[0]
     sides = []
-    for side in (low[0],) if same else (low[0], high[0]):
+    for side in sorted({low[0], high[0]}):
         at = np.flatnonzero(part == side)
         sides.append((ids[at], size[at], [hashes[k] for k in at]))
-    return sides, same
+    return sides
 
 
-def _loose_links(rows: pa.Table) -> pa.RecordBatch:
-    sides, _ = _block(rows)
-    (left, _, one), (right, _, two) = sides[0], sides[-1]
-    least = np.minimum.outer([len(own) for own in one], [len(own) for own in two])
-    return linked_roots(overlap_counts(one, two) >= np.maximum(SKETCH_OVERLAP * least, 1), left, right)
+def _loose_links(percent: int):
+    def links(rows: pa.Table) -> pa.RecordBatch:
+        (left, _, one), *_, (right, _, two) = _block(rows) * 2
+        least = np.minimum.outer([len(own) for own in one], [len(own) for own in two])
+        wanted = np.maximum(SKETCH_SHARE * percent / 100 * least, 1)
+        return linked_roots(overlap_counts(one, two) >= wanted, left, right)
+    return links
 
 
 def _exact_links(percent: int):
     def links(rows: pa.Table) -> pa.RecordBatch:
-        sides, _ = _block(rows)
-        (left, size, one), (right, other_size, two) = sides[0], sides[-1]
+        (left, size, one), *_, (right, other_size, two) = _block(rows) * 2
         both = overlap_counts(one, two).astype(np.int64)
         # both / (size + other_size - both) >= percent / 100, in whole numbers
         return linked_roots((100 + percent) * both >= percent * np.add.outer(size, other_size),
@@ -136,21 +135,22 @@ def _exact_links(percent: int):
     return links
 
 
-def _loose_groups(distinct: DataFrame) -> DataFrame:
+def _loose_groups(distinct: DataFrame, percent: int) -> DataFrame:
     """(id, component) of documents whose sketches overlap, directly or through others."""
     sketch = F.col("sketch")
+    wanted = math.ceil(10 / -math.log10(1 - min(percent, 99) / 100))
     keys = F.transform(
-        F.sequence(F.lit(0), F.least(F.lit(KEYS), F.octet_length(sketch) / 8).cast("int") - 1),
+        F.sequence(F.lit(0), F.least(F.lit(wanted), F.octet_length(sketch) / 8).cast("int") - 1),
         lambda k: F.conv(F.hex(F.substring(sketch, k * 8 + 1, 8)), 16, -10).cast("bigint"))
     met = distinct.select(F.explode(keys).alias("key"), "doc_id")
     parts = met.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select(
         "key", F.ceil(F.col("n") / BLOCK_ROWS).cast("bigint").alias("parts"))
     blocks = paired_parts(met, ["key"], parts, "doc_id").join(
         distinct.select("doc_id", "n_shingles", sketch.alias("hashes")), "doc_id")
-    return connected_components(over_groups(blocks, ["key", "low", "high"], _loose_links, LINKS))
+    return connected_components(over_groups(blocks, ["key", "low", "high"], _loose_links(percent), LINKS))
 
 
-def jaccard_groups(docs: DataFrame, percent: int = PERCENT, width: int = 3) -> DataFrame:
+def jaccard_groups(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """Set size of each document, and the smallest doc_id that links lead to.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are not read. Two
@@ -165,7 +165,7 @@ def jaccard_groups(docs: DataFrame, percent: int = PERCENT, width: int = 3) -> D
     same = ["n_shingles", "sum", "xor"]
     distinct = materialize(summaries.where("n_shingles > 0").groupBy(*same).agg(
         F.min(F.struct("doc_id", "sketch")).alias("first")).select(*same, "first.*"), "distinct_sets")
-    loose = materialize(_loose_groups(distinct), "loose_groups").select(
+    loose = materialize(_loose_groups(distinct, percent), "loose_groups").select(
         F.col("id").alias("doc_id"), F.col("component").alias("group"))
 
     members = materialize(loose.join(distinct.select("doc_id", "n_shingles"), "doc_id").union(
@@ -198,4 +198,4 @@ def _whole_sets(docs: DataFrame, width: int) -> DataFrame:
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of all documents linked by a similarity of 0.9 of their 3-word n-grams."""
-    return jaccard_groups(read_table(spark, root, "documents"))
+    return jaccard_groups(read_table(spark, root, "documents"), percent=90, width=3)
