@@ -50,15 +50,14 @@ def over_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table],
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(batches, schema)
 
 
-def paired_parts(rows: DataFrame, keys: list[str], parts: DataFrame, by: str) -> DataFrame:
+def paired_parts(rows: DataFrame, by: str) -> DataFrame:
     """Spread each group over pairs of parts, so that all its rows still meet in some pair.
 
-    ``parts`` gives the number of parts of each group (a row of ``keys`` and
-    ``parts``); a row's part follows from the hash of ``by``. Adds bigint
-    columns ``part``, ``low`` and ``high``; a row is in all pairs with its part.
+    Column ``parts`` is the number of parts of a row's group; its own part
+    follows from the hash of ``by``. Adds bigint columns ``part``, ``low``
+    and ``high``; a row is in all pairs with its part.
     """
-    return (rows.join(parts, keys)
-            .withColumn("part", F.pmod(F.xxhash64(by), F.col("parts")).cast("bigint"))
+    return (rows.withColumn("part", F.pmod(F.xxhash64(by), F.col("parts")).cast("bigint"))
             .withColumn("with", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
             .withColumn("low", F.least("part", "with"))
             .withColumn("high", F.greatest("part", "with")).drop("parts", "with"))

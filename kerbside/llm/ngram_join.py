@@ -19,9 +19,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.llm.bit_filter import BitFilter
 from kerbside.llm.blocks import over_groups, paired_parts
 from kerbside.llm.components import connected_components
 from kerbside.llm.shingles import mixed, shingle_sets
@@ -145,7 +146,7 @@ def _loose_groups(distinct: DataFrame, percent: int) -> DataFrame:
     met = distinct.select(F.explode(keys).alias("key"), "doc_id")
     parts = met.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select(
         "key", F.ceil(F.col("n") / BLOCK_ROWS).cast("bigint").alias("parts"))
-    blocks = paired_parts(met, ["key"], parts, "doc_id").join(
+    blocks = paired_parts(met.join(parts, "key"), "doc_id").join(
         distinct.select("doc_id", "n_shingles", sketch.alias("hashes")), "doc_id")
     return connected_components(over_groups(blocks, ["key", "low", "high"], _loose_links(percent), LINKS))
 
@@ -168,13 +169,16 @@ def jaccard_groups(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFr
     loose = materialize(_loose_groups(distinct, percent), "loose_groups").select(
         F.col("id").alias("doc_id"), F.col("component").alias("group"))
 
-    members = materialize(loose.join(distinct.select("doc_id", "n_shingles"), "doc_id").union(
-        loose.select(F.col("group").alias("doc_id"), "group").distinct()
-        .join(distinct.select("doc_id", "n_shingles"), "doc_id")).distinct(), "loose_members")
+    roots = loose.select(F.col("group").alias("doc_id"), "group").distinct()
+    members = loose.union(roots).distinct().join(
+        distinct.select("doc_id", "n_shingles", _place().alias("place")), "doc_id")
     parts = members.groupBy("group").agg(F.ceil(F.greatest(
         F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_HASHES)).cast("bigint").alias("parts"))
-    sets = materialize(_whole_sets(docs.join(members, "doc_id"), width), "whole_sets")
-    blocks = paired_parts(sets, ["group"], parts, "doc_id")
+    members = materialize(members.join(parts, "group"), "loose_members")
+    # Both sides grow with the corpus, so neither is broadcast.
+    sets = _whole_sets(docs, width, BitFilter(members.select("place"))).join(
+        members.drop("place").hint("merge"), "doc_id")
+    blocks = paired_parts(sets, "doc_id")
     links = over_groups(blocks, ["group", "low", "high"], _exact_links(percent), LINKS)
     groups = connected_components(links)
 
@@ -184,16 +188,26 @@ def jaccard_groups(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFr
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _whole_sets(docs: DataFrame, width: int) -> DataFrame:
+def _place() -> Column:
+    """A hash of a document's set and id, to find it again when its text is read once more."""
+    return F.col("sum").bitwiseXOR(F.shiftleft("doc_id", 20))
+
+
+def _whole_sets(docs: DataFrame, width: int, wanted: BitFilter) -> DataFrame:
+    """Whole sets of the documents that ``wanted`` may hold, so texts are not shuffled."""
+    shared = docs.sparkSession.sparkContext.broadcast(wanted)
+
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            hashes = [own.tobytes() for own in shingle_sets(part.column("text").to_pylist(), width)]
+            sets = list(shingle_sets(part.column("text").to_pylist(), width))
+            total = np.fromiter((own.sum() for own in sets), np.uint64, len(sets))
+            ids = part.column("doc_id").to_numpy().astype(np.uint64)
+            kept = np.flatnonzero(shared.value.may_hold(total ^ ids << np.uint64(20)))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("group"), part.column("n_shingles"),
-                 pa.array(hashes, pa.binary())], ["doc_id", "group", "n_shingles", "hashes"])
+                [part.column("doc_id").take(pa.array(kept)),
+                 pa.array([sets[k].tobytes() for k in kept], pa.binary())], ["doc_id", "hashes"])
 
-    return docs.select("doc_id", "group", "n_shingles", "text").mapInArrow(
-        batches, "doc_id bigint, group bigint, n_shingles bigint, hashes binary")
+    return docs.mapInArrow(batches, "doc_id bigint, hashes binary")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
