@@ -9,6 +9,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BATCH_ROWS = 1_000
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Lets Python tasks of the session take at most BATCH_ROWS rows at a time.
+
+    Whole texts are large rows: the usual ten thousand of them, held as Arrow
+    data, as strings and as bytes, would take much of a worker's memory.
+    """
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    return rows
+
 
 def over_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.RecordBatch],
                 schema: str, least_rows: int = 1) -> DataFrame:
@@ -47,7 +59,7 @@ def over_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table],
     def _same_key(before: pa.RecordBatch, after: pa.RecordBatch) -> bool:
         return all(before.column(key)[-1] == after.column(key)[0] for key in keys)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(batches, schema)
+    return rows.repartition(*keys).sortWithinPartitions(*keys).transform(in_small_batches).mapInArrow(batches, schema)
 
 
 def paired_parts(rows: DataFrame, by: str) -> DataFrame:

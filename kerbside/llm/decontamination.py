@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.llm.blocks import in_small_batches
 from kerbside.session import materialize
 from kerbside.sources.tables import read_table
 
@@ -27,7 +28,7 @@ BLOCK = 12  # bytes of a shift-table block; shorter where patterns are
 TABLE_BITS = 20
 STRETCH = 2048
 PART_BYTES = 32_000_000  # benchmark text searched at once; a larger benchmark takes several passes
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 2_000_000
 # Lower-cases A-Z and turns ASCII other than letters and digits into spaces.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128
                    else 32 for b in range(256))
@@ -192,7 +193,7 @@ def _search_part(found: DataFrame, items: list[tuple[str, str]]) -> DataFrame:
                  pa.array([sorted(set(own)) for own in names], pa.list_(pa.string()))],
                 ["doc_id", "text", "n_words", "spans", "items"])
 
-    return found.mapInArrow(batches, "doc_id bigint, text string, " + FOUND)
+    return found.transform(in_small_batches).mapInArrow(batches, "doc_id bigint, text string, " + FOUND)
 
 
 SPANS = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
@@ -227,7 +228,7 @@ def _filter_part(docs: DataFrame, items: list[tuple[str, str]]) -> DataFrame:
                 clean[start + hits.text] = False
             yield part.filter(pa.array(clean))
 
-    return docs.mapInArrow(batches, docs.schema)
+    return docs.transform(in_small_batches).mapInArrow(batches, docs.schema)
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

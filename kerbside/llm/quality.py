@@ -20,6 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.llm.blocks import in_small_batches
 from kerbside.llm.sampling import sample_per_class
 from kerbside.sources.tables import read_table
 
@@ -28,7 +29,7 @@ LEAST_TEXTS = 5  # of the sample, that must hold a feature before it gets a weig
 ASSOCIATION = 40.0  # chi-squared below which a feature's tie to the grades may be chance
 ROUNDS = 150
 PENALTY = 2e-4
-KEPT_WORDS = 400_000  # distinct words a worker remembers before it starts anew
+KEPT_WORDS = 200_000  # distinct words a worker remembers before it starts anew
 LEAST_PROBABILITY = 0.3  # of the wanted grade; below the even chance, as a lost good text costs more
 TOXIC, POOR, GOOD = 0, 1, 2
 
@@ -126,7 +127,7 @@ def fit_grades(rated: DataFrame) -> GradeModel:
                 ["grade", "features", "amounts"])
 
     rows = (rated.selectExpr("cast(grade as int) grade", "text")
-            .mapInArrow(batches, "grade int, features array<bigint>, amounts array<double>").toArrow())
+            .transform(in_small_batches).mapInArrow(batches, "grade int, features array<bigint>, amounts array<double>").toArrow())
     grades = rows.column("grade").to_numpy()
     if not len(grades):
         return GradeModel({}, np.zeros(1))
@@ -203,7 +204,7 @@ def grade_documents(docs: DataFrame, model: GradeModel, wanted: int = GOOD,
                 [part.column("doc_id"), pa.array(expected), pa.array(tail), pa.array(tail >= least)],
                 ["doc_id", "expected_grade", "tail_probability", "kept"])
 
-    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(
+    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").transform(in_small_batches).mapInArrow(
         batches, "doc_id bigint, expected_grade double, tail_probability double, kept boolean")
 
 
@@ -225,7 +226,7 @@ def select_documents(docs: DataFrame, model: GradeModel, wanted: int = GOOD,
         for part in parts:
             yield part.filter(pa.array(_grades(scorer, shared.value, part, wanted)[1] >= least))
 
-    return docs.mapInArrow(batches, docs.schema)
+    return docs.transform(in_small_batches).mapInArrow(batches, docs.schema)
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> GradeModel:

@@ -9,7 +9,7 @@ import numpy as np
 
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 # Lower-cases A-Z and turns white space (tab to carriage return) into spaces.
 SPACED = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
 

@@ -23,6 +23,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.llm.blocks import in_small_batches
 from kerbside.llm.bpe_files import byte_letters, read_bpe_file, tokenizer_path
 from kerbside.llm.pieces import WordMemo
 from kerbside.sources.tables import read_table
@@ -233,7 +234,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
                  pa.array(ids_digests, pa.string()), pa.array(text_digests, pa.string())],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(batches, RESULT)
+    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").transform(in_small_batches).mapInArrow(batches, RESULT)
 
 
 def document_round_trips(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.llm.blocks import in_small_batches
 from kerbside.llm.bpe_files import (
     BYTE_LEVEL_PATTERN,
     BpeFile,
@@ -155,7 +156,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 512) -> DataFrame
                 [part.column("doc_id"), pa.array(size), pa.array(tokens), pa.array(tokens > limit)],
                 ["doc_id", "n_bytes", "n_tokens", "over_limit"])
 
-    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(batches, RESULT)
+    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").transform(in_small_batches).mapInArrow(batches, RESULT)
 
 
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
