@@ -24,7 +24,7 @@ from kerbside.session import materialize
 from kerbside.sources.tables import read_table
 
 SAMPLE_ROWS = 20_000  # vectors that the centroids are fitted on
-ROWS_PER_CELL = 2_000
+ROWS_PER_CELL = 20_000
 MOST_CELLS = 512  # keeps the centroids, which every task holds, under a few MB
 BLOCK_ROWS = 2_048
 PLACED = ("vec_id bigint, weight bigint, label string, vector binary, "
