@@ -20,6 +20,7 @@ from kerbside.operators import routing, snapshots
 from kerbside.operators.cleaning import instant, typed_bins
 from kerbside.session import materialize
 from kerbside.sources import store
+from kerbside.sources.files import STANDARD_CSV
 from kerbside.sources.history import write_typed_history
 
 log = logging.getLogger(__name__)
@@ -138,7 +139,7 @@ def load_backfill(history: DataFrame, backfill: DataFrame, as_of: datetime | str
 
 def export_csv(rows: DataFrame, path: str) -> str:
     """Write rows as comma CSV with a header from the schema (also when empty)."""
-    rows.write.mode("errorifexists").option("header", True).csv(path)
+    rows.write.mode("errorifexists").options(**STANDARD_CSV).csv(path)
     return path
 
 

@@ -14,6 +14,9 @@ from kerbside.sources.tables import BIN_BACKFILL, FOOTFALL_HISTORY
 
 # The portal's export separator.
 PORTAL_SEPARATOR = ";"
+# Standard CSV: quotes inside a field are doubled, and outer spaces belong to the value.
+STANDARD_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
+                "ignoreTrailingWhiteSpace": False}
 
 
 def read_portal_csv(spark: SparkSession, path: str, schema: str = BIN_BACKFILL) -> DataFrame:
@@ -22,14 +25,14 @@ def read_portal_csv(spark: SparkSession, path: str, schema: str = BIN_BACKFILL)
     The portal writes a missing value as an empty field, so empty fields
     are read as empty strings, never null; typing happens in cleaning.
     """
-    df = (spark.read.schema(schema).option("header", True)
+    df = (spark.read.schema(schema).options(**STANDARD_CSV)
           .option("sep", PORTAL_SEPARATOR).option("mode", "PERMISSIVE").csv(path))
     return df.na.fill("")
 
 
 def write_portal_csv(df: DataFrame, path: str) -> None:
     """Write rows in the portal's ``;``-separated form with a header."""
-    (df.write.mode("errorifexists").option("header", True).option("sep", PORTAL_SEPARATOR)
+    (df.write.mode("errorifexists").options(**STANDARD_CSV).option("sep", PORTAL_SEPARATOR)
        .csv(path))
 
 

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import csv
+from pathlib import Path
+
 from kerbside.operators.cleaning import typed_backfill
+from kerbside.functions.numbers import parse_count
+from kerbside.plans.jobs import export_csv
 from kerbside.sources.files import read_json_history, read_portal_csv, write_portal_csv
 from kerbside.sources.tables import BIN_BACKFILL, FOOTFALL_HISTORY
 
@@ -28,3 +33,17 @@ def test_json_history_round_trip(spark, scratch):
     df.write.json(f"{scratch}/history")
     back = read_json_history(spark, f"{scratch}/history")
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_exported_csv_is_read_back_unchanged_by_a_standard_reader(spark, scratch):
+    values = [" outer spaces ", 'a "quoted" word', "comma, semicolon;", '{"lat": -37.8, "lon": 144.9}']
+    rows = spark.createDataFrame([(k, value) for k, value in enumerate(values)], "seq int, name string")
+    export_csv(rows.coalesce(1), f"{scratch}/standard")
+    (path,) = Path(f"{scratch}/standard").glob("part-*.csv")
+    with path.open(newline="") as file:
+        assert [row["name"] for row in csv.DictReader(file)] == values
+
+
+def test_counts_may_stand_between_any_white_space(spark):
+    rows = spark.createDataFrame([("\t14",), ("14\n",), (" 14.0 ",)], "text string")
+    assert [row[0] for row in rows.select(parse_count("text")).collect()] == [14, 14, 14]
