@@ -128,18 +128,24 @@ def scan_pedestrians(events: DataFrame) -> DataFrame:
 
 
 def footfall_anomalies(events: DataFrame, clean_history: DataFrame, zone: str,
-                       low: float = 0.1, high: float = 0.9, accuracy: int = 10_000) -> DataFrame:
-    """Counter messages whose count lies outside the history's [low, high] quantile band.
-
-    The band is per region and local hour (a few hundred rows at most),
-    joined to the messages on (region, local hour); messages without a
-    valid time or count, or without a band, are not judged.
+                       low: float = 0.1, high: float = 0.9, accuracy: int = 10_000,
+                       spread: float = 3.0) -> DataFrame:
+    """Five-minute counter messages far outside what the history's hours suggest.
+
+    The history holds hourly counts, a message five minutes. The band per
+    region and local hour is therefore a twelfth of the hourly [low, high]
+    quantiles, widened by ``spread`` standard deviations of a Poisson count
+    of that size. The bands (a few hundred rows at most) are joined to the
+    messages on (region, local hour); messages without a valid time or
+    count, or without a band, are not judged.
     """
     q = F.percentile_approx("numvisitors", [low, high], accuracy)
+    least, most = F.col("_q")[0] / 12.0, F.col("_q")[1] / 12.0
     bands = (
         clean_history.groupBy("region", "local_hour").agg(q.alias("_q"))
-        .select("region", "local_hour", F.col("_q")[0].cast("double").alias("band_low"),
-                F.col("_q")[1].cast("double").alias("band_high"))
+        .select("region", "local_hour",
+                F.greatest(F.lit(0.0), least - spread * F.sqrt(least)).alias("band_low"),
+                (most + spread * F.sqrt(most)).alias("band_high"))
     )
     counted = (
         scan_pedestrians(events)

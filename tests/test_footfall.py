@@ -130,16 +130,27 @@ def test_null_mean_gives_null_draw(spark):
     assert [r.k is None for r in out.collect()] == [True, False]
 
 
-def test_anomalies_flag_counts_outside_the_band(spark):
+def test_anomalies_compare_five_minutes_with_a_twelfth_of_the_hour(spark):
     hist = R.footfall_history(
-        spark, [("r", "2024-01-01T00:00:00Z", v) for v in range(0, 101)])
+        spark, [("r", "2024-01-01T00:00:00Z", v) for v in range(1200, 2401, 12)])
     clean = footfall.clean_pedestrians(hist, "2024-03-01 00:00:00", ZONE)
     events = R.footfall_events(spark, [
-        (1, "p", "2024-04-01T11:00:00.1+11:00", "r", "95"),
-        (2, "p", "2024-04-01T11:05:00.1+11:00", "r", "50"),
+        (1, "p", "2024-04-01T11:00:00.1+11:00", "r", "900"),
+        (2, "p", "2024-04-01T11:05:00.1+11:00", "r", "150"),
         (3, "p", "2024-04-01T11:10:00.1+11:00", "r", "3"),
         (4, "p", "2024-04-01T11:10:00.1+11:00", "r", "n/a"),
         (5, "p", "2024-04-01T05:00:00.1+11:00", "r", "500"),
     ])
     out = {r.seq: r.direction for r in footfall.footfall_anomalies(events, clean, ZONE).collect()}
     assert out == {1: "high", 3: "low"}
+
+
+def test_ordinary_five_minute_counts_are_rarely_flagged(spark):
+    hourly = spark.range(500).select(
+        F.lit("r").alias("region"), F.lit(11).alias("local_hour"),
+        poisson_draw(F.lit(240.0), hashed_uniform(1, "id")).alias("numvisitors"))
+    events = spark.range(2000).select(
+        F.col("id").alias("seq"), F.lit("p").alias("dev_id"), F.lit("r").alias("region"),
+        F.lit("2024-04-01T11:00:00.1+11:00").alias("datetime"),
+        poisson_draw(F.lit(20.0), hashed_uniform(2, "id")).cast("string").alias("numVisitors"))
+    assert footfall.footfall_anomalies(events, hourly, ZONE).count() < 20
