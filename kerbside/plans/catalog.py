@@ -4,11 +4,18 @@ Each function takes a session and the folder holding the tables
 (``<root>/<table>.parquet``) and returns a DataFrame; jobs that must leave
 durable output also write it (snapshots, routes, histories, registries)
 under the session's shared checkpoint folder before returning the result.
+
+Such a job takes the name of a ``run``: calls with the same name continue
+from each other's state (snapshot, registry additions, cursor, checkpoint).
+Without a name a call starts afresh.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside.operators import (
     cleaning, exports, footfall, forecast, monitoring, registry, routing, snapshots, status,
@@ -138,18 +145,18 @@ def pedestrian_status_lookup(spark: SparkSession, root: str, dev_id: str = HOT_C
 
 # Registry -------------------------------------------------------------------
 
-def register_bins(spark: SparkSession, root: str) -> DataFrame:
-    """New bins, appended to a registry-additions table under the shared folder."""
-    rows = registry.register_bins(_bins(spark, root), _table(spark, root, "bin_registry"))
-    path = store.write_version(rows, job_dir(spark, "bin_registry_additions"))
-    return spark.read.parquet(path)
+def register_bins(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """New bins, appended to the run's registry additions."""
+    return jobs.register_new(registry.register_bins, _bins(spark, root),
+                             _table(spark, root, "bin_registry"),
+                             job_dir(spark, "bin_registry_additions", run))
 
 
-def register_stations(spark: SparkSession, root: str) -> DataFrame:
-    rows = registry.register_stations(_weather(spark, root),
-                                      _table(spark, root, "station_registry"))
-    path = store.write_version(rows, job_dir(spark, "station_registry_additions"))
-    return spark.read.parquet(path)
+def register_stations(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """New stations, appended to the run's registry additions."""
+    return jobs.register_new(registry.register_stations, _weather(spark, root),
+                             _table(spark, root, "station_registry"),
+                             job_dir(spark, "station_registry_additions", run))
 
 
 def registry_lookup(spark: SparkSession, root: str, dev_id: str = HOT_BIN) -> DataFrame:
@@ -301,15 +308,24 @@ def zone_assignment(spark: SparkSession, root: str) -> DataFrame:
     return routing.zone_assignment(_zoned(spark, root))
 
 
-def zone_route(spark: SparkSession, root: str) -> DataFrame:
+def zone_route(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Nearest-neighbour routes, stored as the new route version."""
-    return jobs.zone_route_job(_zoned(spark, root), job_dir(spark, "zone_route"))
+    return jobs.zone_route_job(_zoned(spark, root), job_dir(spark, "zone_route", run))
 
 
-def plan_collection_route(spark: SparkSession, root: str) -> DataFrame:
+def plan_collection_route(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Stops per zone by first appearance, stored as the new route version."""
     route = routing.route_stops(_zoned(spark, root))
-    return jobs.save_route(route, job_dir(spark, "collection_route"))
+    return jobs.save_route(route, job_dir(spark, "collection_route", run))
+
+
+def read_route(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """The run's stored collection route in stop order; planned first where none is stored."""
+    run = run or uuid.uuid4().hex
+    table = job_dir(spark, "collection_route", run)
+    if not store.complete_versions(spark, table):
+        plan_collection_route(spark, root, run)
+    return jobs.read_route(spark, table)
 
 
 def zone_fill_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -319,33 +335,48 @@ def zone_fill_summary(spark: SparkSession, root: str) -> DataFrame:
 
 # Batch jobs -----------------------------------------------------------------
 
-def refresh_bin_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.refresh_bin_snapshot(_bins(spark, root), _table(spark, root, "fill_snapshot"),
-                                     job_dir(spark, "fill_snapshot"), S.AS_OF,
+def refresh_bin_snapshot(spark: SparkSession, root: str, run: str | None = None,
+                         as_of: str = S.AS_OF) -> DataFrame:
+    """The run's last snapshot, or the given one on its first run, brought up to date."""
+    table = job_dir(spark, "fill_snapshot", run)
+    previous = store.read_latest(spark, table)
+    if previous is None:
+        previous = _table(spark, root, "fill_snapshot")
+    return jobs.refresh_bin_snapshot(_bins(spark, root), previous, table, as_of,
                                      S.LOOKBACK_HOURS)
 
 
-def refresh_weather_snapshot(spark: SparkSession, root: str) -> DataFrame:
+def refresh_weather_snapshot(spark: SparkSession, root: str, run: str | None = None,
+                             as_of: str = S.AS_OF) -> DataFrame:
     return jobs.refresh_weather_snapshot(_weather(spark, root),
-                                         job_dir(spark, "weather_snapshot"), S.AS_OF,
+                                         job_dir(spark, "weather_snapshot", run), as_of,
                                          S.LOOKBACK_HOURS)
 
 
-def relay_new_readings(spark: SparkSession, root: str) -> DataFrame:
-    out = job_dir(spark, "relay_bins")
-    return jobs.relay_new_rows(_bins(spark, root), S.RELAY_CURSOR, f"{out}/topic",
-                               f"{out}/cursor")
+def _relay(readings: DataFrame, name: str, run: str | None, cursor: str) -> DataFrame:
+    """Relay what is newer than the run's stored cursor, or than ``cursor`` on its first run."""
+    spark = readings.sparkSession
+    out = job_dir(spark, name, run)
+    stored = store.read_latest(spark, f"{out}/cursor")
+    if stored is not None:
+        cursor = stored.select(F.date_format("cursor", "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
+    return jobs.relay_new_rows(readings, cursor, f"{out}/topic", f"{out}/cursor")
+
+
+def relay_new_readings(spark: SparkSession, root: str, run: str | None = None,
+                       cursor: str = S.RELAY_CURSOR) -> DataFrame:
+    return _relay(_bins(spark, root), "relay_bins", run, cursor)
 
 
-def relay_new_weather(spark: SparkSession, root: str) -> DataFrame:
-    out = job_dir(spark, "relay_weather")
-    return jobs.relay_new_rows(_weather(spark, root), S.RELAY_CURSOR, f"{out}/topic",
-                               f"{out}/cursor")
+def relay_new_weather(spark: SparkSession, root: str, run: str | None = None,
+                      cursor: str = S.RELAY_CURSOR) -> DataFrame:
+    return _relay(_weather(spark, root), "relay_weather", run, cursor)
 
 
-def backfill_history(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.load_backfill(_bins(spark, root), _table(spark, root, "bin_backfill"),
-                              S.AS_OF, S.BACKFILL_MONTHS, job_dir(spark, "bin_history"))
+def backfill_history(spark: SparkSession, root: str, run: str | None = None,
+                     as_of: str = S.AS_OF) -> DataFrame:
+    return jobs.load_backfill(_bins(spark, root), _table(spark, root, "bin_backfill"), as_of,
+                              S.BACKFILL_MONTHS, job_dir(spark, "bin_history", run))
 
 
 def export_bins_csv(spark: SparkSession, root: str, dev_id: str | None = None) -> DataFrame:
@@ -383,18 +414,21 @@ def _messages_path(root: str) -> str:
     return table_path(root, "feed_messages")
 
 
-def quarantine_messages(spark: SparkSession, root: str) -> DataFrame:
-    return decode.quarantine_messages(_table(spark, root, "feed_messages"))
+def quarantine_messages(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Undecodable messages, written as the new version of the run's quarantine table."""
+    rows = decode.quarantine_messages(_table(spark, root, "feed_messages"))
+    path = store.write_version(rows, job_dir(spark, "quarantine", run))
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def arrival_bursts(spark: SparkSession, root: str) -> DataFrame:
     return bursts.arrival_bursts(_table(spark, root, "feed_messages"))
 
 
-def stream_arrival_bursts(spark: SparkSession, root: str) -> DataFrame:
+def stream_arrival_bursts(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Arrival bursts kept from the message stream, read after draining it."""
     use_utc(spark)
-    base = job_dir(spark, "live_arrival_bursts")
+    base = job_dir(spark, "live_arrival_bursts", run)
     query = bursts.keep_arrival_bursts(ingest.read_messages(spark, _messages_path(root)),
                                        f"{base}/out", f"{base}/checkpoint")
     query.awaitTermination()
@@ -406,9 +440,10 @@ def stream_arrival_bursts(spark: SparkSession, root: str) -> DataFrame:
     return kept.select("topic", "burst_no", "first_arrival", "last_arrival", "messages")
 
 
-def _ingest(spark: SparkSession, root: str, topic: str, registry_table: str | None):
+def _ingest(spark: SparkSession, root: str, topic: str, registry_table: str | None,
+            run: str | None) -> DataFrame:
     use_utc(spark)
-    base = job_dir(spark, f"ingest_{topic}")
+    base = job_dir(spark, f"ingest_{topic}", run)
     known = _table(spark, root, registry_table) if registry_table else None
     query = ingest.ingest_feed(ingest.read_messages(spark, _messages_path(root)), topic,
                                f"{base}/out", f"{base}/checkpoint", known)
@@ -416,53 +451,54 @@ def _ingest(spark: SparkSession, root: str, topic: str, registry_table: str | No
     return ingest.read_history(spark, f"{base}/out", topic)
 
 
-def ingest_bin_feed(spark: SparkSession, root: str) -> DataFrame:
-    return _ingest(spark, root, decode.BINS_TOPIC, "bin_registry")
+def ingest_bin_feed(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    return _ingest(spark, root, decode.BINS_TOPIC, "bin_registry", run)
 
 
-def ingest_weather_feed(spark: SparkSession, root: str) -> DataFrame:
-    return _ingest(spark, root, decode.WEATHER_TOPIC, "station_registry")
+def ingest_weather_feed(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    return _ingest(spark, root, decode.WEATHER_TOPIC, "station_registry", run)
 
 
-def ingest_pedestrian_feed(spark: SparkSession, root: str) -> DataFrame:
-    return _ingest(spark, root, decode.PEDESTRIAN_TOPIC, None)
+def ingest_pedestrian_feed(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    return _ingest(spark, root, decode.PEDESTRIAN_TOPIC, None, run)
 
 
-def _keep(spark: SparkSession, root: str, name: str, build, keys, schema: str) -> DataFrame:
+def _keep(spark: SparkSession, root: str, run: str | None, name: str, build, keys,
+          schema: str) -> DataFrame:
     use_utc(spark)
-    base = job_dir(spark, name)
+    base = job_dir(spark, name, run)
     messages = ingest.read_messages(spark, _messages_path(root))
     query = live.keep_table(build(messages), keys, f"{base}/table", f"{base}/checkpoint")
     query.awaitTermination()
     return live.read_kept_table(spark, f"{base}/table", keys, schema)
 
 
-def stream_bin_status(spark: SparkSession, root: str) -> DataFrame:
-    return _keep(spark, root, "live_bin_status", live.bin_status, ["id"],
+def stream_bin_status(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    return _keep(spark, root, run, "live_bin_status", live.bin_status, ["id"],
                  "id string, lastEdit timestamp, battery double, fillLevel double, "
                  "temperature double")
 
 
-def stream_weather_status(spark: SparkSession, root: str) -> DataFrame:
-    return _keep(spark, root, "live_weather_status", live.weather_status, ["id"],
+def stream_weather_status(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    return _keep(spark, root, run, "live_weather_status", live.weather_status, ["id"],
                  "id string, lastEdit timestamp, battery double, precipitation double, "
                  "airTemp double, windSpeed double, windDirection double, gustSpeed double, "
                  "vapourPressure double, atmosphericPressure double, relativeHumidity double")
 
 
-def stream_pedestrian_status(spark: SparkSession, root: str) -> DataFrame:
-    return _keep(spark, root, "live_pedestrian_status", live.pedestrian_status,
+def stream_pedestrian_status(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    return _keep(spark, root, run, "live_pedestrian_status", live.pedestrian_status,
                  ["id", "region"],
                  "id string, region string, lastEdit timestamp, numVisitors bigint")
 
 
-def stream_latest_fill(spark: SparkSession, root: str) -> DataFrame:
-    return _keep(spark, root, "live_latest_fill", live.latest_fill, ["dev_id"],
+def stream_latest_fill(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    return _keep(spark, root, run, "live_latest_fill", live.latest_fill, ["dev_id"],
                  "dev_id string, fill_level double, time timestamp")
 
 
-def stream_registry(spark: SparkSession, root: str) -> DataFrame:
-    additions = _keep(spark, root, "live_bin_registry", live.registry_additions, ["dev_id"],
+def stream_registry(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    additions = _keep(spark, root, run, "live_bin_registry", live.registry_additions, ["dev_id"],
                       "dev_id string, partition int, offset bigint, sensor_name string, "
                       "latitude double, longitude double")
     return live.registry_with_additions(_table(spark, root, "bin_registry"), additions)

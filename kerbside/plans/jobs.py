@@ -8,6 +8,7 @@ cuts the lineage of anything built on top of it).
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,7 +21,7 @@ from kerbside.operators import routing, snapshots
 from kerbside.operators.cleaning import instant, typed_bins
 from kerbside.session import materialize
 from kerbside.sources import store
-from kerbside.sources.files import STANDARD_CSV
+from kerbside.sources.files import STANDARD_CSV, read_portal_csv
 from kerbside.sources.history import write_typed_history
 
 log = logging.getLogger(__name__)
@@ -112,8 +113,8 @@ def load_backfill(history: DataFrame, backfill: DataFrame, as_of: datetime | str
                   months: int, table: str | None) -> DataFrame:
     """Seed an empty history from the portal export (rows after ``as_of - months``).
 
-    If the history holds any row, nothing is loaded, so a second run over a
-    filled history adds nothing. The emptiness check reads at most one row.
+    If the history or ``table`` holds any row, nothing is loaded, so a second
+    run adds nothing. The emptiness check reads at most one row.
     """
     spark = backfill.sparkSession
     limit = instant(as_of) - F.make_ym_interval(F.lit(0), F.lit(months))
@@ -128,13 +129,12 @@ def load_backfill(history: DataFrame, backfill: DataFrame, as_of: datetime | str
         blank_to_null["sensor_name"].alias("sensor_name"),
         parse_measure("temperature").alias("temperature"),
     ).where(F.col("time") > limit)
-    if not history.isEmpty():
+    if not history.isEmpty() or (table is not None and store.has_data(spark, table)):
         return rows.limit(0)
     if table is None:
         return rows
-    (rows.withColumn("event_date", utc_date("time")).hint("rebalance", "event_date")
-         .write.mode("append").partitionBy("event_date").parquet(table))
-    return spark.read.parquet(table).drop("event_date").select(*rows.columns)
+    dated = rows.withColumn("event_date", utc_date("time"))
+    return write_partitioned_history(dated, table).select(*rows.columns)
 
 
 def export_csv(rows: DataFrame, path: str) -> str:
@@ -151,7 +151,41 @@ def write_partitioned_history(rows: DataFrame, path: str) -> DataFrame:
     """
     rows.hint("rebalance", "event_date").write.mode("append").partitionBy(
         "event_date").parquet(path)
-    return rows.sparkSession.read.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def register_new(find: Callable[[DataFrame, DataFrame], DataFrame], readings: DataFrame,
+                 registry: DataFrame, table: str) -> DataFrame:
+    """Append the devices that neither the registry nor an earlier run's additions hold.
+
+    ``find`` takes the readings and the known devices and returns the new
+    ones. Each run adds one version to ``table``; its rows are returned.
+    """
+    spark = readings.sparkSession
+    added = store.read_all(spark, table, registry.select("dev_id").schema)
+    rows = find(readings, registry.select("dev_id").unionByName(added))
+    return spark.read.schema(rows.schema).parquet(store.write_version(rows, table))
+
+
+def import_portal_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Load a portal CSV export into the bin history ``table``; returns the loaded rows.
+
+    Texts stay as the file has them, an empty field becomes null, and rows
+    with an invalid time stay with a null one. A quoted field may hold line
+    breaks, so a file is read by one task; the portal exports many files.
+    """
+    text = read_portal_csv(spark, path, multi_line=True)
+    filled = {c: F.when(F.col(c) != "", F.col(c)).alias(c)
+              for c in ("dev_id", "lat_long", "sensor_name")}
+    measures = {c: parse_measure(c).alias(c)
+                for c in ("battery", "fill_level", "filllevel", "temperature")}
+    rows = materialize(text.select(
+        F.when(F.col("time") != "", F.col("time")).alias("time_text"),
+        parse_instant("time").alias("time"), filled["dev_id"], measures["battery"],
+        measures["fill_level"], measures["filllevel"], filled["lat_long"],
+        filled["sensor_name"], measures["temperature"]), "portal_rows")
+    write_partitioned_history(rows.withColumn("event_date", utc_date("time")), table)
+    return rows
 
 
 def zone_route_job(zoned: DataFrame, table: str) -> DataFrame:

@@ -19,14 +19,18 @@ STANDARD_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
                 "ignoreTrailingWhiteSpace": False}
 
 
-def read_portal_csv(spark: SparkSession, path: str, schema: str = BIN_BACKFILL) -> DataFrame:
+def read_portal_csv(spark: SparkSession, path: str, schema: str = BIN_BACKFILL,
+                    multi_line: bool = False) -> DataFrame:
     """A ``;``-separated portal export with a header, every field read as text.
 
     The portal writes a missing value as an empty field, so empty fields
     are read as empty strings, never null; typing happens in cleaning.
+    ``multi_line`` admits line breaks inside quoted fields; each file is
+    then read by one task.
     """
     df = (spark.read.schema(schema).options(**STANDARD_CSV)
-          .option("sep", PORTAL_SEPARATOR).option("mode", "PERMISSIVE").csv(path))
+          .option("sep", PORTAL_SEPARATOR).option("mode", "PERMISSIVE")
+          .option("multiLine", multi_line).csv(path))
     return df.na.fill("")
 
 

@@ -26,12 +26,6 @@ BATCH_COLUMN = "ingest_batch"
 Merge = Callable[[DataFrame], DataFrame]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def write_delta(changed: DataFrame, table: str, batch_id: int) -> None:
     """Write the rows a batch changed as that batch's delta partition."""
     (changed.withColumn(BATCH_COLUMN, F.lit(batch_id))
@@ -55,7 +49,7 @@ def read_current(spark: SparkSession, table: str, merge: Merge,
     if compactions:
         since = compactions[-1]
         parts.append(spark.read.parquet(f"{table}/compacted/version={since}"))
-    if _exists(spark, f"{table}/deltas"):
+    if store.has_data(spark, f"{table}/deltas"):
         deltas = spark.read.parquet(f"{table}/deltas").where(F.col(BATCH_COLUMN) > since)
         if upto_batch is not None:
             deltas = deltas.where(F.col(BATCH_COLUMN) <= upto_batch)

@@ -11,6 +11,7 @@ deletes what an earlier run wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _PREFIX = "version="
 
@@ -21,6 +22,13 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def has_data(spark: SparkSession, table: str) -> bool:
+    """True when the folder exists and holds more than markers and temporary files."""
+    fs, root = _fs(spark, table)
+    return fs.exists(root) and any(
+        status.getPath().getName()[0] not in "_." for status in fs.listStatus(root))
+
+
 def complete_versions(spark: SparkSession, table: str) -> list[int]:
     """Numbers of the versions of ``table`` whose write completed, ascending."""
     fs, root = _fs(spark, table)
@@ -51,6 +59,12 @@ def read_latest(spark: SparkSession, table: str, schema: str | None = None) -> D
     return reader.parquet(path)
 
 
+def read_all(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """The rows of all complete versions together, for a table whose versions are additions."""
+    paths = [f"{table}/{_PREFIX}{n}" for n in complete_versions(spark, table)]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def write_version(df: DataFrame, table: str, number: int | None = None) -> str:
     """Write ``df`` as a version of ``table`` and return its path.
 

@@ -27,10 +27,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from kerbside.operators.cleaning import identifies_device
 from kerbside.operators.latest import latest_by
-from kerbside.sources import keyed
+from kerbside.sources import keyed, store
 from kerbside.sources.tables import FEED_MESSAGES
 from kerbside.streaming.decode import (
     BINS_TOPIC, DECODERS, PEDESTRIAN_TOPIC, WEATHER_TOPIC, WEATHER_FIELDS, rejection_reason,
@@ -190,9 +191,17 @@ def ingest_feed(messages: DataFrame, topic: str, out_dir: str, checkpoint: str,
 
 
 def read_history(spark: SparkSession, out_dir: str, topic: str) -> DataFrame:
-    """The typed history an ingest wrote, in the feed's column order."""
-    return spark.read.parquet(f"{out_dir}/history").select(*HISTORY_COLUMNS[topic])
+    """The typed history an ingest wrote, in the feed's column order; empty before any message."""
+    nothing = DECODERS[topic](spark.createDataFrame([], FEED_MESSAGES)).select(
+        *HISTORY_COLUMNS[topic])
+    if not store.has_data(spark, f"{out_dir}/history"):
+        return nothing
+    return (spark.read.schema(nothing.schema).parquet(f"{out_dir}/history")
+            .select(*HISTORY_COLUMNS[topic]))
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/quarantine").drop(BATCH_COLUMN)
+    schema = StructType.fromDDL(f"{FEED_MESSAGES}, reason string")
+    if not store.has_data(spark, f"{out_dir}/quarantine"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{out_dir}/quarantine")

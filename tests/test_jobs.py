@@ -120,8 +120,26 @@ def test_forecast_matches_least_squares(spark):
     slope = np.polyfit(x, y, 1)[0]
     assert out.readings_used == 5
     assert out.fill_rate_per_hour == pytest.approx(slope)
-    assert out.predicted_fill == pytest.approx(min(100.0, 35.0 + 10 * slope))
-    assert out.hours_to_full == pytest.approx((100 - 35.0) / slope)
+    # The newest reading is 28 hours older than the run clock.
+    assert out.predicted_fill == pytest.approx(min(100.0, 35.0 + (28 + 10) * slope))
+    assert out.hours_to_full == pytest.approx((100 - 35.0) / slope - 28)
+
+
+@pytest.mark.parametrize(("fills", "step", "since_last", "rate"), [
+    ([2.0, 30.0, 60.0, 90.0, 5.0, 25.0, 45.0], 10, 0, 2.0),  # emptied after the lowest reading
+    ([20.0, 25.0, 30.0], 10, 104, 0.5),  # silent for days, yet filling
+])
+def test_forecast_starts_at_last_emptying_and_ends_after_the_run_clock(
+        spark, fills, step, since_last, rate):
+    last = dt.datetime(2024, 5, 1) - dt.timedelta(hours=since_last)
+    times = [last - dt.timedelta(hours=step * k) for k in reversed(range(len(fills)))]
+    bins = R.bins(spark, [
+        {"seq": k, "dev_id": "a", "time": t.strftime("%Y-%m-%dT%H:%M:%SZ"), "filllevel": fill,
+         "lat_long": LOC} for k, (t, fill) in enumerate(zip(times, fills))])
+    out = forecast.predict_fill_level(bins, AS_OF).first()
+    assert out.fill_rate_per_hour == pytest.approx(rate)
+    assert out.predicted_fill == pytest.approx(min(100.0, fills[-1] + rate * (since_last + 24)))
+    assert forecast.bins_due_for_collection(bins, AS_OF).first().reason == "filling"
 
 
 def test_bins_due_for_collection(spark):
@@ -141,7 +159,8 @@ def test_bins_due_for_collection(spark):
     assert set(out) == {"full", "fills"}
     assert out["full"].reason == "full"
     assert out["fills"].reason == "filling"
-    assert out["fills"].hours_to_threshold == pytest.approx(5.0)
+    # 80 % was reached 5 hours after the last reading, before the run clock.
+    assert out["fills"].hours_to_threshold == 0.0
 
 
 def test_zone_collection_plan_routes_only_due_bins(spark):
