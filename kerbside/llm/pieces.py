@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from itertools import filterfalse
 from typing import Any
 
 import regex
@@ -46,12 +47,12 @@ class PieceMemo:
     about 100 bytes of overhead per piece counted in, so its memory is bounded.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[Any]], limit: int = 120_000_000):
+    def __init__(self, compute: Callable[[list[str]], Iterable[Any]], limit: int = 80_000_000):
         self.compute, self.limit = compute, limit
         self.values: dict[str, Any] = {}
         self.held = 0
 
-    def lookup(self, texts: Iterable[str], slice_chars: int = 4_000_000) -> Iterator[Iterator[Any]]:
+    def lookup(self, texts: Iterable[str], slice_chars: int = 1_000_000) -> Iterator[Iterator[Any]]:
         """For each text, the values of its pieces in order."""
         waiting: list[list[str]] = []
         missing: set[str] = set()
@@ -69,12 +70,15 @@ class PieceMemo:
     def _cut(self, text: str) -> tuple[list[str], set[str]]:
         """Keys of the text's pieces, and those without a value so far."""
         keys = piece_keys(text)
-        new = set(keys).difference(self.values)
+        new = self._unknown(keys)
         if any(map(_irregular, new)):
             keys = [piece + " " for piece in _BEFORE_WORD.split(text) if piece]
-            new = set(keys).difference(self.values)
+            new = self._unknown(keys)
         return keys, new
 
+    def _unknown(self, keys: list[str]) -> set[str]:
+        return set(filterfalse(self.values.__contains__, keys))
+
     piece_text = staticmethod(piece_text)
 
     def _answer(self, waiting: list[list[str]], missing: set[str]) -> Iterator[Iterator[Any]]:
@@ -101,6 +105,6 @@ class WordMemo(PieceMemo):
             keys = [word for word in _WHITE_SPACE.split(text) if word]
         else:
             keys = text.split()
-        return keys, set(keys).difference(self.values)
+        return keys, self._unknown(keys)
 
     piece_text = staticmethod(str)
