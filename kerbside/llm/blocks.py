@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BATCH_ROWS = 1_000
+BATCH_BYTES = "16m"
 
 
 def in_small_batches(rows: DataFrame) -> DataFrame:
-    """Lets Python tasks of the session take at most BATCH_ROWS rows at a time.
+    """Lets Python tasks of the session take about BATCH_ROWS rows or BATCH_BYTES at a time.
 
     Whole texts are large rows: the usual ten thousand of them, held as Arrow
     data, as strings and as bytes, would take much of a worker's memory.
     """
     rows.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return rows
 
 

@@ -13,6 +13,9 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import filterfalse
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 _BEFORE_WORD = re.compile(r"(?= \S)")
@@ -81,16 +84,58 @@ class PieceMemo:
 
     piece_text = staticmethod(piece_text)
 
-    def _answer(self, waiting: list[list[str]], missing: set[str]) -> Iterator[Iterator[Any]]:
+    def joined(self, texts: Iterable[str], slice_chars: int = 4_000_000) -> Iterator[bytes]:
+        """For each text, the values of its pieces, which must be bytes, as one string."""
+        waiting: list[str] = []
+        chars = 0
+        for text in texts:
+            waiting.append(text)
+            chars += len(text)
+            if chars >= slice_chars:
+                yield from self._joined(waiting)
+                waiting, chars = [], 0
+        if waiting:
+            yield from self._joined(waiting)
+
+    def _joined(self, texts: list[str]) -> Iterator[bytes]:
+        """Arrow splits the texts and numbers their words, so each distinct one is looked up once."""
+        cut = [text.partition(" ") for text in texts]
+        heads = [head + " " for head, _, _ in cut]
+        words = pc.split_pattern(
+            pa.array([rest if space else None for _, space, rest in cut], pa.large_string()), " ")
+        numbered = words.flatten().dictionary_encode()
+        distinct = numbered.dictionary.to_pylist()
+        self._learn(self._unknown(heads) | {
+            key for key in self._unknown(distinct) if not _irregular(key)})
+        first = [self.values[head] for head in heads]
+        # An irregular word has no value; the texts that hold one are cut with more care.
+        found = pa.array(map(self.values.get, distinct), pa.large_binary()).take(numbered.indices)
+        lists = words.offsets.to_numpy()
+        ends = np.frombuffer(found.buffers()[1], np.int64, len(found) + 1)[lists].tolist()
+        gaps = np.concatenate([[0], np.cumsum(found.is_null().to_numpy(zero_copy_only=False))])[lists]
+        whole = (np.diff(gaps) == 0).tolist()
+        apart = self.lookup([text for text, fits in zip(texts, whole) if not fits])
+        data = memoryview(found.buffers()[2] or b"")
+        for head, fits, start, end in zip(first, whole, ends, ends[1:]):
+            yield head + data[start:end] if fits else b"".join(next(apart))
+        self._forget()
+
+    def _learn(self, missing: set[str]) -> None:
         if missing:
             new = list(missing)
             self.values.update(zip(new, self.compute([self.piece_text(key) for key in new])))
             self.held += sum(map(len, new)) + 100 * len(new)
-        for keys in waiting:
-            yield map(self.values.__getitem__, keys)
+
+    def _forget(self) -> None:
         if self.held > self.limit:
             self.values, self.held = {}, 0
 
+    def _answer(self, waiting: list[list[str]], missing: set[str]) -> Iterator[Iterator[Any]]:
+        self._learn(missing)
+        for keys in waiting:
+            yield map(self.values.__getitem__, keys)
+        self._forget()
+
 
 # White space to str.split(), yet not in Unicode's White_Space property.
 _SEPARATORS = re.compile("[\x1c-\x1f]")

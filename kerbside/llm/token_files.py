@@ -178,7 +178,7 @@ class IdEncoder:
 
     def ids(self, texts: list[str]) -> Iterator[bytes]:
         """For each text its ids as little-endian 32-bit integers."""
-        return map(b"".join, self.memo.lookup(texts))
+        return self.memo.joined(texts)
 
 
 @lru_cache(maxsize=2)

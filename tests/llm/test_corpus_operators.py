@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -140,3 +141,18 @@ def test_similar_vectors_form_groups_within_a_label(spark):
              near_vectors.link_vectors(table).collect()}
     assert found == {0: (2, 0), 1: (2, 0), 2: (2, 0), 3: (0, 3), 4: (0, 4), 5: (0, 5), 6: (0, 6),
                      7: (0, 7)}
+
+
+def test_token_files_give_back_the_ids_of_the_library(spark, texts, tmp_path):
+    path = tokenizer_path("byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    files = str(tmp_path / "tokens")
+    token_files.write_token_files(documents(spark, texts), path, 2, files)
+    found = {row.doc_id: row for row in token_files.read_token_documents(spark, files).collect()}
+    start = 0
+    for k, text in enumerate(texts):
+        ids = library.encode(text or "", add_special_tokens=False).ids + [2]
+        crc = zlib.crc32(np.array(ids, "<u4").tobytes())
+        assert (found[k].start, found[k].n_tokens, found[k].ids_crc32) == (start, len(ids), crc)
+        start += len(ids)
+    assert len(found) == len(texts)
