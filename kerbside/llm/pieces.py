@@ -84,8 +84,12 @@ class PieceMemo:
 
     piece_text = staticmethod(piece_text)
 
-    def joined(self, texts: Iterable[str], slice_chars: int = 4_000_000) -> Iterator[bytes]:
-        """For each text, the values of its pieces, which must be bytes, as one string."""
+    def joined(self, texts: Iterable[str], slice_chars: int = 3_000_000) -> Iterator[bytes]:
+        """For each text, the values of its pieces, which must be bytes, as one string.
+
+        Arrow keeps the memory of a slice for later; it is given back, as a
+        worker lives on for tasks that need the room.
+        """
         waiting: list[str] = []
         chars = 0
         for text in texts:
@@ -94,8 +98,10 @@ class PieceMemo:
             if chars >= slice_chars:
                 yield from self._joined(waiting)
                 waiting, chars = [], 0
+                pa.default_memory_pool().release_unused()
         if waiting:
             yield from self._joined(waiting)
+            pa.default_memory_pool().release_unused()
 
     def _joined(self, texts: list[str]) -> Iterator[bytes]:
         """Arrow splits the texts and numbers their words, so each distinct one is looked up once."""
