@@ -110,7 +110,7 @@ class PieceMemo:
         words = pc.split_pattern(
             pa.array([rest if space else None for _, space, rest in cut], pa.large_string()), " ")
         numbered = words.flatten().dictionary_encode()
-        distinct = numbered.dictionary.to_pylist()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
         self._learn(self._unknown(heads) | {
             key for key in self._unknown(distinct) if not _irregular(key)})
         first = [self.values[head] for head in heads]

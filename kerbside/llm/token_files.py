@@ -10,6 +10,7 @@ any block can be decoded alone and a reader can start at any document.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -137,6 +138,8 @@ class IdEncoder:
     """Token ids of texts by the tokenizers library, each distinct piece encoded once."""
 
     def __init__(self, path: str):
+        # Spark runs a worker for each core; threads of the library would only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
