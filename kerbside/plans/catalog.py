@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.operators import (
-    cleaning, exports, footfall, forecast, monitoring, registry, routing, snapshots, status,
-    weather,
+    cleaning, emptyings, exports, footfall, forecast, monitoring, registry, routing, snapshots,
+    status, weather,
 )
 from kerbside.plans import jobs
 from kerbside.plans import settings as S
@@ -200,6 +200,11 @@ def approx_device_count(spark: SparkSession, root: str) -> DataFrame:
                                           _table(spark, root, "footfall_events"))
 
 
+def bin_emptyings(spark: SparkSession, root: str) -> DataFrame:
+    """Every emptying of every bin."""
+    return emptyings.bin_emptyings(_bins(spark, root))
+
+
 def latest_rows_with_ties(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.latest_rows_with_ties(_bins(spark, root))
 
