@@ -117,16 +117,18 @@ def approx_device_count(bins: DataFrame, weather: DataFrame, events: DataFrame,
 def latest_rows_with_ties(bins: DataFrame) -> DataFrame:
     """Every reading at each bin's newest time, ties kept, one row per arrival.
 
-    The per-bin maximum is a small aggregate joined back on (bin, time), so
-    the join spreads a busy bin's readings over many tasks.
+    Spark applies the limit to rank 1 before the shuffle too, so a busy bin
+    sends each task's newest readings only.
     """
     rows = (
         bins.select("dev_id", "seq", parse_instant("time").alias("time"))
         .where(F.col("dev_id").isNotNull() & F.col("time").isNotNull())
     )
-    newest = rows.groupBy("dev_id").agg(F.max("time").alias("time"))
-    return rows.join(newest, ["dev_id", "time"], "left_semi").distinct().select(
-        "dev_id", "seq", "time")
+    newest_first = Window.partitionBy("dev_id").orderBy(F.col("time").desc())
+    return (
+        rows.withColumn("place", F.rank().over(newest_first)).where(F.col("place") == 1)
+        .select("dev_id", "seq", "time").distinct()
+    )
 
 
 def newest_readings(bins: DataFrame, cursor: datetime | str, n: int = 100) -> DataFrame:
