@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kerbside.functions.json_text import is_json, starts_object
+
 # One finite decimal number: optional sign, digits, optional fraction.
 _NUMBER = r"[+-]?\d+(\.\d+)?"
 # "lat, lon": two numbers around a single comma, white space allowed around each.
@@ -19,7 +21,7 @@ _LAT_LON_SCHEMA = "lat double, lon double"
 
 # The common JSON spellings {"lon": x, "lat": y} and {"lat": y, "lon": x} with
 # plain decimal numbers, read by a pattern instead of a JSON parser.
-_JSON_NUMBER = r"(-?\d+(?:\.\d+)?)"
+_JSON_NUMBER = r"(-?(?:0|[1-9]\d*)(?:\.\d+)?)"
 _LON_FIRST = rf'^\s*\{{\s*"lon"\s*:\s*{_JSON_NUMBER}\s*,\s*"lat"\s*:\s*{_JSON_NUMBER}\s*\}}\s*\z'
 _LAT_FIRST = rf'^\s*\{{\s*"lat"\s*:\s*{_JSON_NUMBER}\s*,\s*"lon"\s*:\s*{_JSON_NUMBER}\s*\}}\s*\z'
 
@@ -55,10 +57,10 @@ def parse_lat_lon(text: Column | str) -> Column:
     obj = F.from_json(t, _LAT_LON_SCHEMA)
     from_json = F.when(_finite(obj["lat"]) & _finite(obj["lon"]),
                        _position(obj["lat"], obj["lon"]))
-    is_object = F.ltrim(t).startswith("{") & F.json_object_keys(t).isNotNull()
+    is_object = starts_object(t) & is_json(t)
     return (
         F.when(t.rlike(PAIR_PATTERN), from_text)
-        .when(~F.ltrim(t).startswith("{"), F.lit(None))
+        .when(~starts_object(t), F.lit(None))
         .when(t.rlike(_LON_FIRST), _position(extract(_LON_FIRST, 2), extract(_LON_FIRST, 1)))
         .when(t.rlike(_LAT_FIRST), _position(extract(_LAT_FIRST, 1), extract(_LAT_FIRST, 2)))
         .when(is_object, from_json)

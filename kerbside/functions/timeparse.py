@@ -12,15 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kerbside.functions.json_text import is_json, starts_object
+
 # The one accepted shape: a full local date and clock, an optional fraction of
 # 1 to 9 digits, then 'Z' or a signed HH:MM offset, with nothing around it.
 ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})\z"
 
-# A JSON object whose "$date" member is a string (quoted right after the colon).
-_DATE_OBJECT_PATTERN = r'^\s*\{.*"\$date"\s*:\s*"'
 # The common spelling {"$date": "..."} with nothing else and no escapes, which
 # is unwrapped with a pattern instead of a JSON parser.
-_PLAIN_DATE_OBJECT = r'^\s*\{\s*"\$date"\s*:\s*"([^"\\]*)"\s*\}\s*\z'
+_PLAIN_DATE_OBJECT = (
+    r'^[ \t\r\n]*\{[ \t\r\n]*"\$date"[ \t\r\n]*:[ \t\r\n]*"([^"\\\x00-\x1f]*)"[ \t\r\n]*\}[ \t\r\n]*\z')
 
 # Parsing format of a validated time: the fraction is optional and takes 1 to 9
 # digits (Spark keeps microseconds, truncating the rest); XXX reads 'Z' or an
@@ -32,15 +33,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_date_object(text: Column | str) -> Column:
-    """True when ``text`` is a JSON object holding a string member ``$date``."""
-    t = _col(text)
-    return (
-        F.ltrim(t).startswith("{")
-        & t.rlike(_DATE_OBJECT_PATTERN)
-        & F.json_object_keys(t).isNotNull()
-        & F.get_json_object(t, "$['$date']").isNotNull()
-    )
+def _date_member(text: Column) -> Column:
+    """The top-level member ``$date`` of a JSON object, when it is a string."""
+    member = F.try_variant_get(F.try_parse_json(text), "$['$date']", "variant")
+    return F.when(is_json(text) & (F.schema_of_variant(member) == "STRING"),
+                  member.cast("string"))
 
 
 def unwrap_date(text: Column | str) -> Column:
@@ -52,10 +49,9 @@ def unwrap_date(text: Column | str) -> Column:
     """
     t = _col(text)
     return (
-        F.when(~F.ltrim(t).startswith("{"), t)
+        F.when(~starts_object(t), t)
         .when(t.rlike(_PLAIN_DATE_OBJECT), F.regexp_extract(t, _PLAIN_DATE_OBJECT, 1))
-        .when(is_date_object(t), F.get_json_object(t, "$['$date']"))
-        .otherwise(t)
+        .otherwise(F.coalesce(_date_member(t), t))
     )
 
 
