@@ -125,6 +125,18 @@ def test_repeated_strings_equal_brute_force(spark, monkeypatch):
         assert {row.doc_id: (row.n_bytes, row.n_removed, row.kept_sha256) for row in found} == wanted
 
 
+def test_repeated_rows_keep_text_that_other_documents_share(spark):
+    pick = random.Random(6)
+    shared, *own = ["".join(pick.choices("abcdefgh ", k=300)) for _ in range(5)]
+    # Made up: a row loaded twice, two texts under one id, and a later document with the same passage.
+    first, second, third, later = (f"{own[k]}{k}{shared}{k}{own[k][::-1]}" for k in range(4))
+    rows = [(1, first), (1, first), (2, second), (2, third), (3, later)]
+    found = repeated_strings.without_repeats(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    kept = sorted((row.doc_id, row.text) for row in found.collect())
+    assert kept == sorted([(1, first), (1, first)] + [
+        (k, text.replace(shared, "")) for k, text in ((2, second), (2, third), (3, later))])
+
+
 def test_similar_documents_form_groups(spark):
     words = [f"w{k}" for k in range(200)]
     near = words[:100] + ["other"] + words[101:]
