@@ -25,8 +25,7 @@ from kerbside.llm.sampling import sample_per_class
 from kerbside.sources.tables import read_table
 
 SAMPLE_PER_GRADE = 2_500  # rated texts that the model is fitted on, for each grade
-LEAST_TEXTS = 5  # of the sample, that must hold a feature before it gets a weight
-ASSOCIATION = 40.0  # chi-squared below which a feature's tie to the grades may be chance
+LEAST_TEXTS = 2  # of the sample, that must hold a feature before it gets a weight
 ROUNDS = 150
 PENALTY = 2e-4
 KEPT_WORDS = 200_000  # distinct words a worker remembers before it starts anew
@@ -115,7 +114,9 @@ def fit_grades(rated: DataFrame) -> GradeModel:
     """Fit to ``text`` and ``grade`` (0, 1, ...), with at most about SAMPLE_PER_GRADE rows a grade.
 
     The caller bounds the rows, for instance by :func:`sample_per_class`.
-    Each grade weighs the same, however many rows it has.
+    Each grade weighs the same, however many rows it has. Features loosely tied
+    to the grades count less, but none is left out for it: with few rows, or
+    for rare words, loose ties are all there is.
     """
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,11 +137,21 @@ def fit_grades(rated: DataFrame) -> GradeModel:
     amounts = rows.column("amounts").combine_chunks().flatten().to_numpy()
     names, column, texts = np.unique(features, return_inverse=True, return_counts=True)
     row = np.repeat(np.arange(len(grades)), lengths)
-    kept = ((texts >= LEAST_TEXTS) & (_association(row, column, grades, texts) >= ASSOCIATION))[column]
-    row = row[kept]
+    trust = _trust(_association(row, column, grades, texts), int((texts >= LEAST_TEXTS).sum()))
+    kept = (texts >= LEAST_TEXTS)[column]
+    row, amounts = row[kept], (amounts * trust[column])[kept]
     used, column = np.unique(column[kept], return_inverse=True)
-    weights, thresholds = _fit(row, column, amounts[kept], grades, len(used))
-    return GradeModel(dict(zip(names[used].tolist(), weights.tolist())), thresholds)
+    weights, thresholds = _fit(row, column, amounts, grades, len(used))
+    return GradeModel(dict(zip(names[used].tolist(), (weights * trust[used]).tolist())), thresholds)
+
+
+def _trust(association: np.ndarray, features: int) -> np.ndarray:
+    """Factors from 0 to 1 that shrink features whose tie to the grades may be chance.
+
+    Among n features without any tie the largest chi-squared (of two degrees
+    of freedom) is about 2 log n; twice that counts in full.
+    """
+    return np.minimum(association / (4 * np.log(features + 2)), 1) ** 2
 
 
 def _association(row: np.ndarray, column: np.ndarray, grades: np.ndarray,

@@ -15,6 +15,7 @@ from kerbside.llm import (
     decontamination,
     near_vectors,
     ngram_join,
+    quality,
     repeated_strings,
     streaming_bpe,
     token_counts,
@@ -104,6 +105,22 @@ def test_passages_equal_brute_force():
         assert set(found) == wanted
 
 
+def test_few_labels_tell_toxic_texts_from_good_ones(spark):
+    pick = random.Random(8)
+    words = [f"w{k}" for k in range(60)]
+    insults = ["blorg", "snivet", "drabble"]  # made up, each in a third of the toxic texts
+
+    def text(*more):
+        return " ".join(pick.choices(words, k=20) + list(more))
+
+    rows = [(0, text(insults[k % 3])) for k in range(15)] + [(1, text("buy")) for _ in range(15)]
+    rows += [(2, text()) for _ in range(70)]
+    model = quality.fit_grades(spark.createDataFrame(rows, "grade int, text string"))
+    new = documents(spark, [text(insults[k % 3]) for k in range(30)] + [text() for _ in range(30)])
+    kept = [row.doc_id for row in quality.grade_documents(new, model).where("kept").collect()]
+    assert sum(k < 30 for k in kept) <= 3 and sum(k >= 30 for k in kept) >= 27
+
+
 def test_repeated_strings_equal_brute_force(spark, monkeypatch):
     pick = random.Random(4)
     passage = "".join(pick.choices("abcdef ", k=400))
