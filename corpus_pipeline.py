@@ -21,9 +21,18 @@ def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document of smallest id from each group of near duplicates."""
-    others = ngram_join.jaccard_groups(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """The document of smallest id from each group of near duplicates.
+
+    Rows are told apart by their content, as a batch loaded twice repeats ids
+    and different texts may share one.
+    """
+    rows = docs.withColumn("row_hash", F.xxhash64(*docs.columns))
+    groups = ngram_join.jaccard_groups(rows.select(F.col("row_hash").alias("doc_id"), "text"))
+    ids = rows.select("row_hash", "doc_id").distinct()
+    kept = (groups.select(F.col("doc_id").alias("row_hash"), "component_id").distinct().join(ids, "row_hash")
+            .groupBy("component_id").agg(F.min(F.struct("doc_id", "row_hash")).alias("first"))
+            .select("first.row_hash"))
+    return rows.dropDuplicates(["row_hash"]).join(kept, "row_hash", "left_semi").select(docs.columns)
 
 
 def without_repeated_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from kerbside.llm import (
     decontamination,
     near_vectors,
@@ -162,6 +163,16 @@ def test_similar_documents_form_groups(spark):
     assert {row.doc_id: row.component_id for row in rows} == {0: 0, 1: 0, 2: 0, 3: 3, 4: 3, 5: 5, 6: 6}
 
 
+def test_one_row_of_each_group_stays(spark):
+    words = [f"w{k}" for k in range(200)]
+    one, near, other = " ".join(words), " ".join(words[:150] + ["x"] + words[151:]), " ".join(words[::-1])
+    # Made up: a row loaded twice, a near copy of it, and an unrelated text under the near copy's id.
+    rows = [(1, one, "a"), (1, one, "a"), (1, one, "b"), (2, near, "a"), (2, other, "a"), (3, None, "a")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert sorted((row.doc_id, row.text or "") for row in kept) == [(1, one), (2, other), (3, "")]
+
+
 def test_similar_vectors_form_groups_within_a_label(spark):
     rows = [(0, [1.0, 0.0], 1), (1, [2.0, 0.1], 1), (2, [1.0, 0.0], 1), (3, [1.0, 0.0], 2),
             (4, None, 1), (5, [0.0, 0.0], 1), (6, [float("nan"), 1.0], 1), (7, [0.0, 1.0], None)]
