@@ -102,13 +102,13 @@ class ShiftTable:
 class PassageSearch:
     """All windows of a set of benchmark items, ready to be searched for."""
 
-    def __init__(self, items: list[tuple[str, str]]):
+    def __init__(self, items: list[tuple[str | None, str]]):
         owners: dict[bytes, set[str]] = defaultdict(set)
         self.widths: list[int] = []
         for item, text in items:
             words = words_of(text)
             for k in range(max(len(words) - WINDOW, 0) + 1) if words else ():
-                owners[b" " + b" ".join(words[k:k + WINDOW]) + b" "].add(item)
+                owners[b" " + b" ".join(words[k:k + WINDOW]) + b" "].update([item] if item is not None else [])
         patterns = list(enumerate(owners))
         self.items = list(owners.values())
         self.widths = [pattern.count(b" ") - 1 for _, pattern in patterns]
@@ -145,9 +145,9 @@ class PassageSearch:
                 start, size = k + 1, 0
 
 
-def _benchmark_parts(benchmark: DataFrame) -> Iterator[list[tuple[str, str]]]:
+def _benchmark_parts(benchmark: DataFrame) -> Iterator[list[tuple[str | None, str]]]:
     """The benchmark's items, at most PART_BYTES of text at a time (but never half an item)."""
-    items = benchmark.where("item_id is not null and text is not null").select(
+    items = benchmark.where("text is not null").select(
         F.col("item_id").cast("string").alias("item"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // PART_BYTES + 1
@@ -161,8 +161,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
     ``text``; other columns are not read. A null or wordless text has no
-    words and no hits; items without id or words match nothing; repeated rows
-    give repeated results. Items that share an id count once.
+    words and no hits; items without words match nothing; repeated rows give
+    repeated results. Items that share an id count once; passages of an item
+    without id are found, but it is not among the items.
     """
     found = docs.selectExpr("cast(doc_id as bigint) doc_id", "text").selectExpr(
         "*", "0L n_words", "cast(array() as array<struct<first: bigint, last: bigint>>) spans",
@@ -172,7 +173,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return found.select("doc_id", "n_words", "spans", "items")
 
 
-def _search_part(found: DataFrame, items: list[tuple[str, str]]) -> DataFrame:
+def _search_part(found: DataFrame, items: list[tuple[str | None, str]]) -> DataFrame:
     shared = found.sparkSession.sparkContext.broadcast(items)
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,7 +218,7 @@ def without_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return docs
 
 
-def _filter_part(docs: DataFrame, items: list[tuple[str, str]]) -> DataFrame:
+def _filter_part(docs: DataFrame, items: list[tuple[str | None, str]]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

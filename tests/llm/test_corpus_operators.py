@@ -106,6 +106,15 @@ def test_passages_equal_brute_force():
         assert set(found) == wanted
 
 
+def test_passages_of_items_without_id_are_found(spark):
+    benchmark = spark.createDataFrame([(None, "one two three"), (7, "four five")], "item_id bigint, text string")
+    docs = documents(spark, ["say one two three", "four five one two three", "six"])
+    found = {row.doc_id: (len(row.spans), row["items"]) for row in
+             decontamination.find_passages(docs, benchmark).collect()}
+    assert found == {0: (1, []), 1: (1, ["7"]), 2: (0, [])}
+    assert [row.doc_id for row in decontamination.without_passages(docs, benchmark).collect()] == [2]
+
+
 def test_few_labels_tell_toxic_texts_from_good_ones(spark):
     pick = random.Random(8)
     words = [f"w{k}" for k in range(60)]
