@@ -46,7 +46,7 @@ def shape_feature(word: str) -> int:
     """Hash of how a word is written: runs of capitals, letters, digits and signs."""
     for pattern, shape in _SHAPES[3:] + _SHAPES[:3]:
         word = pattern.sub(shape, word)
-    return crc32(b"\0shape" + word[:8].encode())
+    return crc32(b"\0shape" + word.encode())
 
 
 def repeat_feature(words: list[str]) -> int:
@@ -116,7 +116,8 @@ def fit_grades(rated: DataFrame) -> GradeModel:
     The caller bounds the rows, for instance by :func:`sample_per_class`.
     Each grade weighs the same, however many rows it has. Features loosely tied
     to the grades count less, but none is left out for it: with few rows, or
-    for rare words, loose ties are all there is.
+    for rare words, loose ties are all there is. Without any row, each text
+    gets grade 0.
     """
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +132,7 @@ def fit_grades(rated: DataFrame) -> GradeModel:
             .transform(in_small_batches).mapInArrow(batches, "grade int, features array<bigint>, amounts array<double>").toArrow())
     grades = rows.column("grade").to_numpy()
     if not len(grades):
-        return GradeModel({}, np.zeros(1))
+        return GradeModel({}, np.array([np.inf]))
     lengths = rows.column("features").combine_chunks().value_lengths().to_numpy()
     features = rows.column("features").combine_chunks().flatten().to_numpy()
     amounts = rows.column("amounts").combine_chunks().flatten().to_numpy()
@@ -203,7 +204,8 @@ def grade_documents(docs: DataFrame, model: GradeModel, wanted: int = GOOD,
 
     A document is kept if its grade is ``wanted`` or better with a probability
     of ``least`` at least. A text that is null or without words has grade 0
-    and is not kept. Repeated rows give repeated results.
+    and is not kept; nor is any text if the model saw none of that grade.
+    Repeated rows give repeated results, an empty table an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -224,7 +226,8 @@ def _grades(scorer: TextScorer, model: GradeModel, part: pa.RecordBatch,
     scores = [scorer.score(text) for text in part.column("text").to_pylist()]
     above = model.above(np.array([score or 0.0 for score in scores]))
     above[[score is None for score in scores]] = 0.0
-    return above.sum(axis=1), above[:, min(wanted, above.shape[1]) - 1]
+    known = wanted <= above.shape[1]
+    return above.sum(axis=1), above[:, wanted - 1] if known else np.zeros(len(scores))
 
 
 def select_documents(docs: DataFrame, model: GradeModel, wanted: int = GOOD,
@@ -241,13 +244,17 @@ def select_documents(docs: DataFrame, model: GradeModel, wanted: int = GOOD,
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> GradeModel:
-    """Fit on labelled documents: toxic ones have grade 0, other poor ones 1, good ones 2."""
+    """Fit on labelled documents: toxic ones have grade 0, other poor ones 1, good ones 2.
+
+    Of each grade about SAMPLE_PER_GRADE labels are used at most.
+    """
     grade = F.when(F.col("toxic") == 1, TOXIC).when(F.col("quality") == 0, POOR).when(
         F.col("quality") == 1, GOOD)
     graded = labels.select(F.col("doc_id").cast("bigint").alias("doc_id"), grade.alias("grade"))
     sample = sample_per_class(graded.where("grade is not null"), "grade", "doc_id", SAMPLE_PER_GRADE)
     texts = docs.selectExpr("cast(doc_id as bigint) doc_id", "text")
-    return fit_grades(texts.join(sample, "doc_id").select("grade", "text").distinct())
+    # The sample's size is bounded, so it goes to the texts; they are not shuffled.
+    return fit_grades(texts.join(F.broadcast(sample), "doc_id").select("grade", "text").distinct())
 
 
 def document_grades(spark: SparkSession, root: str) -> DataFrame:

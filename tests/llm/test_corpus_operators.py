@@ -205,3 +205,13 @@ def test_token_files_give_back_the_ids_of_the_library(spark, texts, tmp_path):
         assert (found[k].start, found[k].n_tokens, found[k].ids_crc32) == (start, len(ids), crc)
         start += len(ids)
     assert len(found) == len(texts)
+
+
+def test_grades_without_fitting_labels_keep_nothing(spark):
+    docs = documents(spark, ["good words here", "bad words there", None])
+    for labels in ([], [(0, 0, 1), (1, 0, 0)]):  # none at all, and no good one
+        rated = spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int")
+        model = quality.fit_on_labels(docs, rated)
+        found = quality.grade_documents(docs, model).collect()
+        assert [row.kept for row in found] == [False] * 3
+        assert quality.select_documents(docs, model).count() == 0
