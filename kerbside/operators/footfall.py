@@ -137,7 +137,8 @@ def footfall_anomalies(events: DataFrame, clean_history: DataFrame, zone: str,
     quantiles, widened by ``spread`` standard deviations of a Poisson count
     of that size. The bands (a few hundred rows at most) are joined to the
     messages on (region, local hour); messages without a valid time or
-    count, or without a band, are not judged.
+    count (a negative one stands for a missing one), or without a band, are
+    not judged.
     """
     q = F.percentile_approx("numvisitors", [low, high], accuracy)
     least, most = F.col("_q")[0] / 12.0, F.col("_q")[1] / 12.0
@@ -149,7 +150,7 @@ def footfall_anomalies(events: DataFrame, clean_history: DataFrame, zone: str,
     )
     counted = (
         scan_pedestrians(events)
-        .where(F.col("datetime").isNotNull() & F.col("num_visitors").isNotNull())
+        .where(F.col("datetime").isNotNull() & (F.col("num_visitors") >= 0))
         .withColumn("local_hour", local_hour("datetime", zone))
     )
     direction = (F.when(F.col("num_visitors") > F.col("band_high"), F.lit("high"))

@@ -29,12 +29,12 @@ def utc_text(ts: Column | str) -> Column:
 
 
 def latest_fill_per_bin(bins: DataFrame, as_of: datetime | str,
-                        hours: int = LOOKBACK_HOURS) -> DataFrame:
+                        hours: int = LOOKBACK_HOURS, tie: str = "seq") -> DataFrame:
     """Last valid fill level and its time for every bin seen since ``as_of - hours``.
 
     Readings must be clean (valid time and position) with a fill within
     0..100. The fill is that of the newest reading, ties by greatest arrival
-    number; ``time`` is the newest time. A null ``dev_id`` forms its own group.
+    number or another column ``tie``; ``time`` is the newest time. A null ``dev_id`` forms its own group.
     """
     recent = (
         clean_bins(bins)
@@ -42,7 +42,7 @@ def latest_fill_per_bin(bins: DataFrame, as_of: datetime | str,
     )
     return (
         recent.groupBy("dev_id")
-        .agg(F.max_by("fill_level", F.struct("time", "seq")).alias("fill_level"),
+        .agg(F.max_by("fill_level", F.struct("time", tie)).alias("fill_level"),
              F.max("time").alias("time"))
     )
 

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.operators import (
-    cleaning, emptyings, exports, footfall, forecast, monitoring, registry, routing, snapshots,
-    status, weather,
+    backtest, cleaning, emptyings, exports, feeds, footfall, forecast, monitoring, neighbours,
+    registry, routing, snapshots, status, weather,
 )
 from kerbside.plans import jobs
 from kerbside.plans import settings as S
@@ -28,6 +28,7 @@ from kerbside.sources import store
 from kerbside.sources.history import read_typed_history
 from kerbside.sources.tables import read_table, table_path
 from kerbside.streaming import bursts, decode, ingest
+from kerbside.streaming import footfall as live_footfall
 from kerbside.streaming import status as live
 
 # Devices looked up by the single-device endpoints when no id is given: the
@@ -305,6 +306,11 @@ def device_locations(spark: SparkSession, root: str) -> DataFrame:
     return routing.device_locations(_bins(spark, root), S.AS_OF, S.LOOKBACK_HOURS)
 
 
+def nearest_bins(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest other bins of every recently seen bin."""
+    return neighbours.nearest_bins(device_locations(spark, root))
+
+
 def pairwise_distances(spark: SparkSession, root: str) -> DataFrame:
     return routing.pairwise_distances(_zoned(spark, root))
 
@@ -384,6 +390,23 @@ def backfill_history(spark: SparkSession, root: str, run: str | None = None,
                               S.BACKFILL_MONTHS, job_dir(spark, "bin_history", run))
 
 
+def first_start(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """The fill snapshot of an installation set up from the portal export."""
+    return jobs.first_start(_table(spark, root, "bin_backfill"), S.FIRST_START, S.BACKFILL_MONTHS,
+                            S.LOOKBACK_HOURS, S.ZONE_CELLS_PER_DEGREE, job_dir(spark, "first_start", run))
+
+
+def replay_snapshot_runs(spark: SparkSession, root: str, run: str | None = None,
+                         first: str = S.REPLAY_FIRST, last: str = S.REPLAY_LAST) -> DataFrame:
+    """What each nightly snapshot run changed, from the run's last stored snapshot on."""
+    table = job_dir(spark, "replayed_snapshot", run)
+    previous = store.read_latest(spark, table)
+    if previous is None:
+        previous = _table(spark, root, "fill_snapshot")
+    return jobs.replay_snapshot_runs(decode.decode_bins(_table(spark, root, "feed_messages")), previous,
+                                     table, first, last, S.LOOKBACK_HOURS)
+
+
 def export_bins_csv(spark: SparkSession, root: str, dev_id: str | None = None) -> DataFrame:
     """Raw bin history without ``fill_level``, also written as CSV with a header."""
     rows = exports.export_bins(_bins(spark, root), dev_id)
@@ -401,6 +424,17 @@ def predict_fill_level(spark: SparkSession, root: str) -> DataFrame:
     return forecast.predict_fill_level(_bins(spark, root), S.AS_OF)
 
 
+def backtest_fill_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Readings of the last month with their forecast from a day before."""
+    return backtest.backtest_fill_forecast(_bins(spark, root), S.BACKTEST_START)
+
+
+def merge_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Each valid bin reading with the weather at its time and the footfall of its hour."""
+    return feeds.merge_feeds(_bins(spark, root), _weather(spark, root),
+                             _table(spark, root, "footfall_events"))
+
+
 def zone_collection_plan(spark: SparkSession, root: str) -> DataFrame:
     """Nearest-neighbour order per zone over the bins due for collection."""
     return forecast.zone_collection_plan(_bins(spark, root), S.AS_OF,
@@ -468,6 +502,15 @@ def ingest_pedestrian_feed(spark: SparkSession, root: str, run: str | None = Non
     return _ingest(spark, root, decode.PEDESTRIAN_TOPIC, None, run)
 
 
+def stream_footfall_hourly(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Hourly visitor totals per region kept from the message stream, read after draining it."""
+    use_utc(spark)
+    base = job_dir(spark, "live_footfall", run)
+    live_footfall.keep_hourly_footfall(ingest.read_messages(spark, _messages_path(root)),
+                                       f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    return live_footfall.read_hourly_footfall(spark, f"{base}/table")
+
+
 def _keep(spark: SparkSession, root: str, run: str | None, name: str, build, keys,
           schema: str) -> DataFrame:
     use_utc(spark)

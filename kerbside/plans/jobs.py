@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from kerbside.functions.location import parse_lat_lon
 from kerbside.functions.numbers import parse_measure
 from kerbside.functions.timeparse import parse_instant, utc_date
-from kerbside.operators import routing, snapshots
+from kerbside.operators import footfall, replay, routing, snapshots
 from kerbside.operators.cleaning import instant, typed_bins
 from kerbside.session import materialize
 from kerbside.sources import store
 from kerbside.sources.files import STANDARD_CSV, read_portal_csv
 from kerbside.sources.history import write_typed_history
+from kerbside.sources.json_arrays import read_json_arrays
+from kerbside.sources.tables import FILL_SNAPSHOT, FOOTFALL_HISTORY
 
 log = logging.getLogger(__name__)
 
@@ -109,18 +111,12 @@ def relay_new_rows(readings: DataFrame, cursor: datetime | str, topic_dir: str |
     return out
 
 
-def load_backfill(history: DataFrame, backfill: DataFrame, as_of: datetime | str,
-                  months: int, table: str | None) -> DataFrame:
-    """Seed an empty history from the portal export (rows after ``as_of - months``).
-
-    If the history or ``table`` holds any row, nothing is loaded, so a second
-    run adds nothing. The emptiness check reads at most one row.
-    """
-    spark = backfill.sparkSession
+def recent_export_rows(backfill: DataFrame, as_of: datetime | str, months: int) -> DataFrame:
+    """Typed rows of the portal export after ``as_of - months``; empty ids and names are null."""
     limit = instant(as_of) - F.make_ym_interval(F.lit(0), F.lit(months))
     pos = parse_lat_lon("lat_long")
     blank_to_null = {c: F.when(F.col(c) != "", F.col(c)) for c in ("dev_id", "sensor_name")}
-    rows = backfill.select(
+    return backfill.select(
         blank_to_null["dev_id"].alias("dev_id"), parse_instant("time").alias("time"),
         parse_measure("battery").alias("battery"),
         parse_measure("fill_level").alias("fill_level"),
@@ -129,7 +125,17 @@ def load_backfill(history: DataFrame, backfill: DataFrame, as_of: datetime | str
         blank_to_null["sensor_name"].alias("sensor_name"),
         parse_measure("temperature").alias("temperature"),
     ).where(F.col("time") > limit)
-    if not history.isEmpty() or (table is not None and store.has_data(spark, table)):
+
+
+def load_backfill(history: DataFrame, backfill: DataFrame, as_of: datetime | str,
+                  months: int, table: str | None) -> DataFrame:
+    """Seed an empty history from the portal export (rows after ``as_of - months``).
+
+    If the history or ``table`` holds any row, nothing is loaded, so a second
+    run adds nothing. The emptiness check reads at most one row.
+    """
+    rows = recent_export_rows(backfill, as_of, months)
+    if not history.isEmpty() or (table is not None and store.has_data(backfill.sparkSession, table)):
         return rows.limit(0)
     if table is None:
         return rows
@@ -137,6 +143,67 @@ def load_backfill(history: DataFrame, backfill: DataFrame, as_of: datetime | str
     return write_partitioned_history(dated, table).select(*rows.columns)
 
 
+def first_start(backfill: DataFrame, as_of: datetime | str, months: int, hours: int,
+                cells_per_degree: int, base: str) -> DataFrame:
+    """Set up an empty installation from the portal export; returns the fill snapshot.
+
+    Three tables under ``base`` follow from each other: ``history``, the fill
+    ``snapshot`` and the collection ``route``. Each is complete or absent, so
+    a start that broke off goes on with the first one that is missing, and a
+    later start changes nothing.
+    """
+    spark = backfill.sparkSession
+
+    def stored(name: str, build: Callable[[], DataFrame], partition_by: tuple[str, ...] = ()) -> DataFrame:
+        table, rows = f"{base}/{name}", build()
+        if not store.complete_versions(spark, table):
+            log.info("first start: building %s", name)
+            store.write_version(rows, table, 1, partition_by)
+        return spark.read.schema(rows.schema).parquet(store.latest_version_path(spark, table))
+
+    def history_rows() -> DataFrame:
+        rows = recent_export_rows(backfill, as_of, months)
+        # The export has no arrival numbers; a hash of the row decides ties the same way each time.
+        return (rows.withColumn("seq", F.xxhash64(*rows.columns))
+                .withColumn("event_date", utc_date("time")).hint("rebalance", "event_date"))
+
+    def snapshot() -> DataFrame:
+        nothing = spark.createDataFrame([], FILL_SNAPSHOT)
+        return snapshots.merge_fill_snapshot(nothing, snapshots.latest_fill_per_bin(
+            history, as_of, hours, tie="fill_level"))
+
+    history = stored("history", history_rows, ("event_date",))
+    entries = stored("snapshot", snapshot)
+    stored("route", lambda: routing.route_stops(
+        routing.zoned_locations(history, as_of, hours, cells_per_degree)))
+    return entries
+
+
+def replay_snapshot_runs(decoded: DataFrame, previous: DataFrame, table: str, first: datetime | str,
+                         last: datetime | str, hours: int) -> DataFrame:
+    """What each nightly run from ``first`` to ``last`` changes in the fill snapshot.
+
+    The snapshot that the last run leaves becomes the new version of ``table``.
+    """
+    winners = materialize(replay.nightly_winners(decoded, first, last, hours), "nightly_winners")
+    store.write_version(replay.snapshot_after(winners, previous), table)
+    return replay.snapshot_changes(winners, previous)
+
+
+def import_json_history(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Load a JSON export of pedestrian history into ``table``/history; returns the loaded rows.
+
+    Texts stay as the export has them, and rows with an invalid time stay with
+    a null one. Documents that cannot be read give no rows; they are listed
+    with the reason in ``table``/rejected.
+    """
+    rows, broken = read_json_arrays(spark, path, FOOTFALL_HISTORY)
+    loaded = materialize(footfall.import_footfall_history(rows), "json_rows")
+    write_partitioned_history(loaded, f"{table}/history")
+    store.write_version(broken, f"{table}/rejected")
+    return loaded.select("region", "datetime_text", "datetime", "numvisitors")
+
+
 def export_csv(rows: DataFrame, path: str) -> str:
     """Write rows as comma CSV with a header from the schema (also when empty)."""
     rows.write.mode("errorifexists").options(**STANDARD_CSV).csv(path)

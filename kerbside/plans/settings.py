@@ -33,3 +33,10 @@ SEED = 42
 NEWEST_FOOTFALL = 4
 # Zone cells per degree of latitude and longitude for routing.
 ZONE_CELLS_PER_DEGREE = 256
+# Clock of the first start of an empty installation, UTC.
+FIRST_START = "2024-02-15 00:00:00"
+# Nightly snapshot runs that are replayed, UTC, both ends included.
+REPLAY_FIRST = "2024-01-21 00:00:00"
+REPLAY_LAST = "2024-05-01 00:00:00"
+# Readings from here on test the fill forecast, UTC.
+BACKTEST_START = "2024-04-01 00:00:00"

@@ -10,6 +10,8 @@ deletes what an earlier run wrote.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -65,7 +67,8 @@ def read_all(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
-def write_version(df: DataFrame, table: str, number: int | None = None) -> str:
+def write_version(df: DataFrame, table: str, number: int | None = None,
+                  partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as a version of ``table`` and return its path.
 
     ``number`` fixes the version (a retry of the same number rewrites only
@@ -76,5 +79,6 @@ def write_version(df: DataFrame, table: str, number: int | None = None) -> str:
         versions = complete_versions(spark, table)
         number = (versions[-1] + 1) if versions else 1
     path = f"{table}/{_PREFIX}{number}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+        *partition_by).parquet(path)
     return path

@@ -132,7 +132,7 @@ def read_registry_additions(spark: SparkSession, out_dir: str,
     return keyed.read_current(spark, f"{out_dir}/registry_additions", registry_merge(topic))
 
 
-def _write_batch_partitioned(df: DataFrame, path: str, batch_id: int,
+def write_batch_partitioned(df: DataFrame, path: str, batch_id: int,
                              partitions: list[str]) -> None:
     # Clustering rows by the partition columns first gives one file per
     # partition and task group instead of one per task and partition; the
@@ -153,11 +153,11 @@ def feed_batch_writer(topic: str, out_dir: str,
         batch = batch.where(F.col("topic") == topic).persist()
         try:
             decoded = decode(batch).persist()
-            _write_batch_partitioned(decoded.select(*HISTORY_COLUMNS[topic]),
+            write_batch_partitioned(decoded.select(*HISTORY_COLUMNS[topic]),
                                      f"{out_dir}/history", batch_id, ["event_date"])
             rejects = batch.withColumn("reason", rejection_reason("value")).where(
                 F.col("reason").isNotNull())
-            _write_batch_partitioned(rejects, f"{out_dir}/quarantine", batch_id, [])
+            write_batch_partitioned(rejects, f"{out_dir}/quarantine", batch_id, [])
             keyed.keep(status_candidates(decoded, topic), f"{out_dir}/status", batch_id,
                        status_merge(topic))
             if topic in (BINS_TOPIC, WEATHER_TOPIC):
