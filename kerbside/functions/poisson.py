@@ -35,8 +35,7 @@ def hashed_uniform(seed: int, *keys: Column | str) -> Column:
 def inverse_poisson_cdf(mean: np.ndarray, u: np.ndarray) -> np.ndarray:
     """Smallest k with P(X <= k) >= u for X ~ Poisson(mean), element-wise.
 
-    The support is cut at mean + 12 * sqrt(mean) + 12, beyond which the tail
-    probability is far below a double's resolution.
+    Beyond the mean a draw ends where a further term no longer changes the sum.
     """
     lam = np.asarray(mean, dtype=float)
     u = np.asarray(u, dtype=float)
@@ -45,15 +44,15 @@ def inverse_poisson_cdf(mean: np.ndarray, u: np.ndarray) -> np.ndarray:
     log_lam = np.log(np.where(positive, lam, 1.0))
     logp = -lam
     cdf = np.exp(logp)
-    kmax = np.ceil(lam + 12 * np.sqrt(np.maximum(lam, 0)) + 12)
     active = np.nonzero(positive & (cdf < u))[0]
     step = 0
     while active.size:
         step += 1
         logp[active] += log_lam[active] - np.log(step)
+        before = cdf[active]
         cdf[active] += np.exp(logp[active])
         k[active] += 1
-        keep = (cdf[active] < u[active]) & (step < kmax[active])
+        keep = (cdf[active] < u[active]) & ((cdf[active] > before) | (step < lam[active]))
         active = active[keep]
     return k
 

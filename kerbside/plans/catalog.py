@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.operators import (
-    backtest, cleaning, emptyings, exports, feeds, footfall, forecast, monitoring, neighbours,
-    registry, routing, snapshots, status, weather,
+    backtest, city_route, cleaning, emptyings, exports, feeds, footfall, forecast, monitoring,
+    neighbours, registry, routing, service, snapshots, status, weather,
 )
 from kerbside.plans import jobs
 from kerbside.plans import settings as S
@@ -27,7 +27,7 @@ from kerbside.session import job_dir, use_utc
 from kerbside.sources import store
 from kerbside.sources.history import read_typed_history
 from kerbside.sources.tables import read_table, table_path
-from kerbside.streaming import bursts, decode, ingest
+from kerbside.streaming import bursts, decode, ingest, periods
 from kerbside.streaming import footfall as live_footfall
 from kerbside.streaming import status as live
 
@@ -206,6 +206,11 @@ def bin_emptyings(spark: SparkSession, root: str) -> DataFrame:
     return emptyings.bin_emptyings(_bins(spark, root))
 
 
+def bin_full_hours(spark: SparkSession, root: str) -> DataFrame:
+    """How many hours each bin stood full in each local month."""
+    return service.bin_full_hours(_bins(spark, root), S.LOCAL_ZONE)
+
+
 def latest_rows_with_ties(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.latest_rows_with_ties(_bins(spark, root))
 
@@ -330,6 +335,12 @@ def plan_collection_route(spark: SparkSession, root: str, run: str | None = None
     return jobs.save_route(route, job_dir(spark, "collection_route", run))
 
 
+def plan_city_route(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """One route through all recently seen bins, stored as the new route version."""
+    return jobs.save_route(city_route.city_route(device_locations(spark, root)),
+                           job_dir(spark, "city_route", run)).orderBy("stop_no")
+
+
 def read_route(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """The run's stored collection route in stop order; planned first where none is stored."""
     run = run or uuid.uuid4().hex
@@ -390,6 +401,12 @@ def backfill_history(spark: SparkSession, root: str, run: str | None = None,
                               S.BACKFILL_MONTHS, job_dir(spark, "bin_history", run))
 
 
+def repair_history(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Readings of the portal export that the history lacked, added to the run's repairs."""
+    return jobs.repair_history(_bins(spark, root), _table(spark, root, "bin_backfill"),
+                               job_dir(spark, "repaired_readings", run))
+
+
 def first_start(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """The fill snapshot of an installation set up from the portal export."""
     return jobs.first_start(_table(spark, root, "bin_backfill"), S.FIRST_START, S.BACKFILL_MONTHS,
@@ -511,6 +528,15 @@ def stream_footfall_hourly(spark: SparkSession, root: str, run: str | None = Non
     return live_footfall.read_hourly_footfall(spark, f"{base}/table")
 
 
+def stream_status_history(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Every bin's past statuses kept from the message stream, read after draining it."""
+    use_utc(spark)
+    base = job_dir(spark, "live_status_periods", run)
+    periods.keep_status_periods(ingest.read_messages(spark, _messages_path(root)), f"{base}/table",
+                                f"{base}/checkpoint").awaitTermination()
+    return periods.read_status_periods(spark, f"{base}/table")
+
+
 def _keep(spark: SparkSession, root: str, run: str | None, name: str, build, keys,
           schema: str) -> DataFrame:
     use_utc(spark)

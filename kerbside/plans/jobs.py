@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.location import parse_lat_lon
 from kerbside.functions.numbers import parse_measure
 from kerbside.functions.timeparse import parse_instant, utc_date
-from kerbside.operators import footfall, replay, routing, snapshots
+from kerbside.operators import footfall, replay, routing, service, snapshots
 from kerbside.operators.cleaning import instant, typed_bins
 from kerbside.session import materialize
 from kerbside.sources import store
@@ -179,6 +179,18 @@ def first_start(backfill: DataFrame, as_of: datetime | str, months: int, hours:
     return entries
 
 
+def repair_history(bins: DataFrame, backfill: DataFrame, table: str) -> DataFrame:
+    """Add the export's readings that neither the history nor earlier repairs hold to ``table``.
+
+    Each run adds one version; its rows are returned.
+    """
+    spark = bins.sparkSession
+    found = service.missing_readings(bins, backfill)
+    rows = found.join(store.read_all(spark, table, found.schema).select("dev_id", "time"),
+                      ["dev_id", "time"], "left_anti").select(found.columns)
+    return spark.read.schema(found.schema).parquet(store.write_version(rows, table))
+
+
 def replay_snapshot_runs(decoded: DataFrame, previous: DataFrame, table: str, first: datetime | str,
                          last: datetime | str, hours: int) -> DataFrame:
     """What each nightly run from ``first`` to ``last`` changes in the fill snapshot.

@@ -140,6 +140,7 @@ def test_anomalies_compare_five_minutes_with_a_twelfth_of_the_hour(spark):
         (3, "p", "2024-04-01T11:10:00.1+11:00", "r", "3"),
         (4, "p", "2024-04-01T11:10:00.1+11:00", "r", "n/a"),
         (5, "p", "2024-04-01T05:00:00.1+11:00", "r", "500"),
+        (6, "p", "2024-04-01T11:15:00.1+11:00", "r", "-1"),
     ])
     out = {r.seq: r.direction for r in footfall.footfall_anomalies(events, clean, ZONE).collect()}
     assert out == {1: "high", 3: "low"}
