@@ -1,21 +1,21 @@
 """Documents linked by the Jaccard similarity of their word n-gram sets.
 
 The join is a product of the sparse document by n-gram matrix with itself,
-taken in blocks: a block's overlap counts add up over its n-grams, and a pair
-is linked if its count reaches the bound that follows from both sizes.
+taken in blocks: overlap counts add up over the n-grams of a block's rows, and a
+pair is linked if its count reaches the bound that follows from both sizes.
 
 Which documents share a block is found in two steps that hold for any size of
 group. Documents with equal sets are one. For the others, the smallest hashes
 of a set are a fair sample of it: two sets of similarity 0.9 have none of ten
 such hashes in common with a probability of about 10^-10, that of a hash
 collision. Documents that share one and whose samples overlap enough form a
-loose group, and whole sets are multiplied within loose groups only.
+loose group, and whole sets are compared within loose groups only.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +31,8 @@ from kerbside.sources.tables import read_table
 
 SKETCH = 32  # smallest hashes that are compared when documents meet
 SKETCH_SHARE = 0.44  # of the wanted similarity; sketches of linked documents overlap far more
-BLOCK_ROWS = 2_048
-BLOCK_HASHES = 2_000_000
-COLUMNS = 4_096  # n-grams multiplied at a time
+BLOCK_ROWS = 8_192
+BLOCK_HASHES = 3_000_000
 SUMMARY = "doc_id bigint, n_shingles bigint, sum bigint, xor bigint, sketch binary"
 LINKS = "id bigint, other bigint"
 
@@ -55,84 +54,72 @@ def set_summaries(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").transform(in_small_batches).mapInArrow(batches, SUMMARY)
 
 
-def overlap_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """How many elements each set of ``left`` shares with each of ``right``."""
-    sizes = [np.fromiter(map(len, sets), np.int64, len(sets)) for sets in (left, right)]
-    split = int(sizes[0].sum())
-    names, column, uses = np.unique(np.concatenate([*left, *right]), return_inverse=True,
-                                    return_counts=True)
-    # An element of one set only adds nothing; the others are numbered anew.
-    number = np.cumsum(uses > 1) - 1
-    total = np.zeros((len(left), len(right)), np.float32)
-    entries = []
-    for own, columns in ((sizes[0], column[:split]), (sizes[1], column[split:])):
-        row = np.repeat(np.arange(len(own)), own)
-        shared = uses[columns] > 1
-        row, columns = row[shared], number[columns[shared]]
-        order = np.argsort(columns, kind="stable")
-        entries.append((row[order], columns[order]))
-    for start in range(0, int((uses > 1).sum()), COLUMNS):
-        blocks = []
-        for (row, columns), own in zip(entries, sizes):
-            first, last = np.searchsorted(columns, [start, start + COLUMNS])
-            block = np.zeros((len(own), min(COLUMNS, int((uses > 1).sum()) - start)), np.float32)
-            block[row[first:last], columns[first:last] - start] = 1
-            blocks.append(block)
-        total += blocks[0] @ blocks[1].T
-    return total
-
-
-def linked_roots(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
-    """Each linked row's id with the smallest id of its group, found by breadth-first search."""
-    ids, others = [], []
-    open_rows = linked.any(axis=1)
-    for start in np.flatnonzero(open_rows):
-        if not open_rows[start]:
-            continue
-        seen, seen_columns = np.zeros(len(left), bool), np.zeros(len(right), bool)
-        rows = np.array([start])
-        while len(rows):
-            seen[rows] = True
-            columns = np.flatnonzero(linked[rows].any(axis=0) & ~seen_columns)
-            seen_columns[columns] = True
-            rows = np.flatnonzero(linked[:, columns].any(axis=1) & ~seen)
-        open_rows &= ~seen
-        group = np.unique(np.concatenate([left[seen], right[seen_columns]]))
-        ids.append(group)
-        others.append(np.full(len(group), group[0]))
+Linked = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
+
+
+def linked_groups(ids: np.ndarray, sets: list[np.ndarray], linked: Linked) -> pa.RecordBatch:
+    """Each linked row's id with the smallest id of its group.
+
+    The sets are the rows of a sparse incidence matrix. A row that has joined a
+    group is multiplied with the rows that no group has reached yet; the sums
+    are its overlaps with them. ``linked`` takes the row, those rows and the
+    overlaps and tells which ones are linked. Rows that a group has reached are
+    not compared again, so a group of near copies costs little more than one
+    product, however large it is.
+    """
+    names, columns, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = uses[columns] > 1  # an element of one set only adds to no overlap
+    owner = np.repeat(np.arange(len(sets)), [len(own) for own in sets])[shared]
+    columns, size = columns[shared], np.bincount(owner, minlength=len(sets))
+    rows = np.flatnonzero(size)
+    present = np.zeros(len(names), bool)
+    found: list[tuple[np.ndarray, np.ndarray]] = []
+    while len(rows):
+        group, waiting = [rows[0]], [columns[:size[rows[0]]]]
+        columns, rows = columns[size[rows[0]]:], rows[1:]
+        for row in group:  # grows while it is read
+            if not len(rows):
+                break
+            own = waiting.pop(0)
+            present[own] = True
+            ends = np.cumsum(size[rows])
+            overlaps = np.add.reduceat(present[columns], ends - size[rows], dtype=np.int64)
+            present[own] = False
+            reached = linked(row, rows, overlaps)
+            if reached.any():
+                group += rows[reached].tolist()
+                waiting += [columns[end - size[k]:end] for k, end in zip(rows[reached], ends[reached])]
+                columns, rows = columns[np.repeat(~reached, size[rows])], rows[~reached]
+        if len(group) > 1:
+            members = np.unique(ids[group])
+            found.append((members, np.full(len(members), members[0])))
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.concatenate([np.zeros(0, np.int64), *found])) for found in (ids, others)],
-        ["id", "other"])
+        [pa.array(np.concatenate([np.zeros(0, np.int64), *side])) for side in zip(*found)]
+        or [pa.array([], pa.int64())] * 2, ["id", "other"])
 
 
-def _block(rows: pa.Table) -> list[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
-    """Ids, set sizes and hashes of a block's two parts, or of its one part."""
-    part, low, high = (rows.column(name).to_numpy() for name in ("part", "low", "high"))
-    hashes = [np.frombuffer(own, np.uint64) for own in rows.column("hashes").to_pylist()]
-    ids, size = rows.column("doc_id").to_numpy(), rows.column("n_shingles").to_numpy()
-    sides = []
-    for side in sorted({low[0], high[0]}):
-        at = np.flatnonzero(part == side)
-        sides.append((ids[at], size[at], [hashes[k] for k in at]))
-    return sides
+def _sets(rows: pa.Table) -> list[np.ndarray]:
+    return [np.frombuffer(own, np.uint64) for own in rows.column("hashes").to_pylist()]
 
 
-def _loose_links(percent: int):
+def _loose_links(percent: int) -> Callable[[pa.Table], pa.RecordBatch]:
     def links(rows: pa.Table) -> pa.RecordBatch:
-        (left, _, one), *_, (right, _, two) = _block(rows) * 2
-        least = np.minimum.outer([len(own) for own in one], [len(own) for own in two])
-        wanted = np.maximum(SKETCH_SHARE * percent / 100 * least, 1)
-        return linked_roots(overlap_counts(one, two) >= wanted, left, right)
+        sketches = _sets(rows)
+        size = np.array([len(own) for own in sketches])
+        share = SKETCH_SHARE * percent / 100
+        return linked_groups(
+            rows.column("doc_id").to_numpy(), sketches,
+            lambda row, others, both: both >= np.maximum(share * np.minimum(size[row], size[others]), 1))
     return links
 
 
-def _exact_links(percent: int):
+def _exact_links(percent: int) -> Callable[[pa.Table], pa.RecordBatch]:
     def links(rows: pa.Table) -> pa.RecordBatch:
-        (left, size, one), *_, (right, other_size, two) = _block(rows) * 2
-        both = overlap_counts(one, two).astype(np.int64)
-        # both / (size + other_size - both) >= percent / 100, in whole numbers
-        return linked_roots((100 + percent) * both >= percent * np.add.outer(size, other_size),
-                            left, right)
+        size = rows.column("n_shingles").to_numpy()
+        # both / (size + other size - both) >= percent / 100, in whole numbers
+        return linked_groups(
+            rows.column("doc_id").to_numpy(), _sets(rows),
+            lambda row, others, both: (100 + percent) * both >= percent * (size[row] + size[others]))
     return links
 
 
