@@ -26,19 +26,27 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     Rows are told apart by their content, as a batch loaded twice repeats ids
     and different texts may share one.
     """
-    rows = docs.withColumn("row_hash", F.xxhash64(*docs.columns))
-    groups = ngram_join.jaccard_groups(rows.select(F.col("row_hash").alias("doc_id"), "text"))
-    ids = rows.select("row_hash", "doc_id").distinct()
-    kept = (groups.select(F.col("doc_id").alias("row_hash"), "component_id").distinct().join(ids, "row_hash")
-            .groupBy("component_id").agg(F.min(F.struct("doc_id", "row_hash")).alias("first"))
-            .select("first.row_hash"))
-    return rows.dropDuplicates(["row_hash"]).join(kept, "row_hash", "left_semi").select(docs.columns)
+    row = "row_hash"
+    while row in docs.columns:
+        row += "_"
+    rows = docs.withColumn(row, F.xxhash64(*docs.columns))
+    groups = ngram_join.jaccard_groups(rows.select(F.col(row).alias("doc_id"), "text"))
+    ids = rows.select(row, "doc_id").distinct()
+    kept = (groups.select(F.col("doc_id").alias(row), "component_id").distinct().join(ids, row)
+            .groupBy("component_id").agg(F.min(F.struct("doc_id", row)).alias("first"))
+            .select(f"first.{row}"))
+    return rows.dropDuplicates([row]).join(kept, row, "left_semi").select(docs.columns)
 
 
 def without_repeated_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, with long strings kept only where they first occur."""
-    return repeated_strings.without_repeats(docs).withColumn(
-        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """All documents, with long strings kept only where they first occur.
+
+    A column ``n_chars``, where there is one, follows the text.
+    """
+    kept = repeated_strings.without_repeats(docs)
+    if "n_chars" not in docs.columns:
+        return kept
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
