@@ -32,7 +32,7 @@ from kerbside.sources.tables import read_table
 SKETCH = 32  # smallest hashes that are compared when documents meet
 SKETCH_SHARE = 0.44  # of the wanted similarity; sketches of linked documents overlap far more
 BLOCK_ROWS = 8_192
-BLOCK_HASHES = 3_000_000
+BLOCK_HASHES = 1_500_000
 SUMMARY = "doc_id bigint, n_shingles bigint, sum bigint, xor bigint, sketch binary"
 LINKS = "id bigint, other bigint"
 
