@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import codecs
 import hashlib
+import re
 import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
@@ -20,17 +21,22 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.llm.blocks import in_small_batches
-from kerbside.llm.bpe_files import byte_letters, read_bpe_file, tokenizer_path
+from kerbside.llm.bpe_files import byte_letters, pretoken_finder, read_bpe_file, tokenizer_path
 from kerbside.llm.pieces import WordMemo
 from kerbside.sources.tables import read_table
 
 # Pre-token pattern of vocabularies with word ends: contractions, words, single digits, signs.
 # A line break, which ends a run of visible characters here, comes first.
 WORD_PATTERN = r"\n|'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
+# Capitals of Unicode 16 and 17 with their small letters, which the tokenizers library knows.
+NEWER_CAPITALS = {
+    0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5,
+    0xA7DA: 0xA7DB, 0xA7DC: 0x19B, **{k: k + 0x20 for k in range(0x10D50, 0x10D66)},
+    **{k: k + 0x1B for k in range(0x16EA0, 0x16EB9)}}
+_NEWER_CAPITAL = re.compile("[" + "".join(map(chr, NEWER_CAPITALS)) + "]")
 NO_RANK = 1 << 60
 RUN_IDS = 1 << 16  # ids decoded at a time
 KEPT_WORDS = 500_000  # distinct words a worker remembers before it starts anew
@@ -121,7 +127,7 @@ class WordEncoder:
         file = read_bpe_file(path)
         self.vocab, self.specials = file.vocab, file.specials
         self.splitter = file.special_splitter()
-        self.pattern = regex.compile(WORD_PATTERN)
+        self.find = pretoken_finder(WORD_PATTERN)
         self.letters = dict(enumerate(byte_letters()))
         self.transducer = MergeTransducer(file.merges, file.word_end)
         self.word_ids: dict[str, list[int]] = {}
@@ -138,7 +144,7 @@ class WordEncoder:
             if part in self.specials:
                 ids.append(self.specials[part])
                 continue
-            for word in self.pattern.findall(_lower(unicodedata.normalize("NFC", part))):
+            for word in self.find(_lower(unicodedata.normalize("NFC", part))):
                 if word == "\n":
                     found.append(array("I", ids).tobytes())
                     ids = []
@@ -156,7 +162,10 @@ class WordEncoder:
 
 def _lower(text: str) -> str:
     """Lower case letter by letter, so a final sigma is written like any other."""
-    return "".join(map(str.lower, text)) if "Σ" in text else text.lower()
+    lower = "".join(map(str.lower, text)) if "Σ" in text else text.lower()
+    if lower.isascii() or not _NEWER_CAPITAL.search(lower):
+        return lower
+    return lower.translate(NEWER_CAPITALS)
 
 
 class TextDecoder:

@@ -13,7 +13,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.llm.blocks import in_small_batches
@@ -21,6 +20,7 @@ from kerbside.llm.bpe_files import (
     BYTE_LEVEL_PATTERN,
     BpeFile,
     byte_letters,
+    pretoken_finder,
     read_bpe_file,
     tokenizer_path,
 )
@@ -108,7 +108,7 @@ class TokenCounter:
         file = read_bpe_file(path)
         self.specials = file.specials
         self.splitter = file.special_splitter()
-        self.pattern = regex.compile(BYTE_LEVEL_PATTERN)
+        self.find = pretoken_finder(BYTE_LEVEL_PATTERN)
         self.merger = RankMerger(file)
         self.memo = PieceMemo(self._piece_counts)
 
@@ -121,7 +121,7 @@ class TokenCounter:
                 if part in self.specials:
                     special += 1
                 else:
-                    pretokens += [token.encode() for token in self.pattern.findall(part)]
+                    pretokens += [token.encode() for token in self.find(part)]
             ends.append(len(pretokens))
             extra.append(special)
         total = np.concatenate([[0], np.cumsum(self.merger.counts(pretokens))])

@@ -76,6 +76,17 @@ def test_encoding_and_decoding_equal_the_library(spark, texts):
         assert row.decoded_sha256 == digest(library.decode(ids, skip_special_tokens=False))
 
 
+def test_letters_are_those_of_the_library():
+    every = [chr(k) for k in range(0x40000) if not 0xD800 <= k < 0xE000]
+    lines = [" ".join(f"a{c}1{c}!{c}" for c in every[k:k + 32]) for k in range(0, len(every), 32)]
+    words, letters = tokenizer_path("word_bpe_49k.json"), tokenizer_path("byte_bpe_50k.json")
+    expected = Tokenizer.from_file(words).encode_batch(lines, add_special_tokens=False)
+    found = streaming_bpe.WordEncoder(words).ids(lines)
+    assert all(ids.tolist() == own.ids for ids, own in zip(found, expected, strict=True))
+    expected = Tokenizer.from_file(letters).encode_batch(lines, add_special_tokens=False)
+    assert token_counts.TokenCounter(letters).counts(lines) == [len(own.ids) for own in expected]
+
+
 def test_packed_ids_come_back():
     pick = np.random.default_rng(1)
     for size in (0, 1, 511, 512, 513, 3000):
