@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm.blocks import in_small_batches
@@ -27,7 +27,7 @@ SAMPLE_ROWS = 20_000  # vectors that the centroids are fitted on
 ROWS_PER_CELL = 20_000
 MOST_CELLS = 512  # keeps the centroids, which every task holds, under a few MB
 BLOCK_ROWS = 2_048
-PLACED = ("vec_id bigint, weight bigint, label string, vector binary, "
+PLACED = ("key bigint, weight bigint, label string, vector binary, "
           "home int, cell int, visits array<int>")
 
 
@@ -41,12 +41,12 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """Rows with a label and a vector that has a direction."""
+def _usable() -> Column:
+    """Whether a row has a label and a vector with a direction, never null."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x)
                       & (F.abs(x) < F.lit(float("inf"))))
-    return vectors.where(F.col("label").isNotNull() & finite
-                         & F.exists("embedding", lambda x: x != 0))
+    return F.coalesce(F.col("label").isNotNull() & finite
+                      & F.exists("embedding", lambda x: x != 0), F.lit(False))
 
 
 def _place(distinct: DataFrame, centroids: np.ndarray, similarity: float) -> DataFrame:
@@ -73,11 +73,11 @@ def _place(distinct: DataFrame, centroids: np.ndarray, similarity: float) -> Dat
             visits = [np.flatnonzero(own).astype(np.int32) for own in stays]
             packed = pa.array([vector.tobytes() for vector in rows], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [part.column("vec_id").take(pa.array(row)), part.column("weight").take(pa.array(row)),
+                [part.column("key").take(pa.array(row)), part.column("weight").take(pa.array(row)),
                  part.column("label").take(pa.array(row)), packed.take(pa.array(row)),
                  pa.array(home[row].astype(np.int32)), pa.array(cell.astype(np.int32)),
                  pa.array(visits, pa.list_(pa.int32())).take(pa.array(row))],
-                ["vec_id", "weight", "label", "vector", "home", "cell", "visits"])
+                ["key", "weight", "label", "vector", "home", "cell", "visits"])
 
     return distinct.transform(in_small_batches).mapInArrow(batches, PLACED)
 
@@ -91,20 +91,20 @@ def _block_links(similarity: float):
         rows = np.stack([np.frombuffer(v) for v in left["vector"]]) if len(left) else None
         others = np.stack([np.frombuffer(v) for v in right["vector"]]) if len(right) else None
         if rows is None or others is None:
-            return pd.DataFrame({"vec_id": [], "links": [], "other": []})
+            return pd.DataFrame({"key": [], "links": [], "other": []})
         linked = rows @ others.T >= similarity
         linked &= _counted_here(left, right)
         same = block["low"].iat[0] == block["high"].iat[0]
         if same:
             np.fill_diagonal(linked, False)
-        links = [(left["vec_id"], linked @ right["weight"].to_numpy())]
+        links = [(left["key"], linked @ right["weight"].to_numpy())]
         if not same:
-            links.append((right["vec_id"], linked.T @ left["weight"].to_numpy()))
-        found = pd.DataFrame({"vec_id": np.concatenate([ids for ids, _ in links]),
+            links.append((right["key"], linked.T @ left["weight"].to_numpy()))
+        found = pd.DataFrame({"key": np.concatenate([ids for ids, _ in links]),
                               "links": np.concatenate([counts for _, counts in links])})
         found = found[found["links"] > 0]
-        found["other"] = found["vec_id"].map(
-            _roots(linked, left["vec_id"].to_numpy(), right["vec_id"].to_numpy()))
+        found["other"] = found["key"].map(
+            _roots(linked, left["key"].to_numpy(), right["key"].to_numpy()))
         return found
 
     return links
@@ -161,18 +161,20 @@ def link_vectors(vectors: DataFrame, similarity: float = 0.98) -> DataFrame:
     and vectors that are null, zero or hold null or non-finite components
     link with nothing; of vectors of unlike length, the shorter ends in
     zeros. Equal vectors are compared with others once and counted each.
+    Rows that share a vec_id stay rows of their own, each with its own links.
     """
     vectors = vectors.selectExpr("cast(vec_id as bigint) vec_id", "embedding",
                                  "cast(label as string) label")
-    usable = usable_vectors(vectors)
+    usable = vectors.where(_usable())
     distinct = materialize(usable.groupBy("label", "embedding").agg(
-        F.min("vec_id").alias("vec_id"), F.count("*").alias("weight")), "distinct_vectors")
+        F.min("vec_id").alias("first_id"), F.count("*").alias("weight")).withColumn(
+        "key", F.monotonically_increasing_id()), "distinct_vectors")
     total, width = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not total:
         return vectors.select("vec_id", F.lit(0).cast("bigint").alias("n_links"),
                               F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     share = F.lit(min(1 << 40, (1 << 40) * SAMPLE_ROWS // total))
-    sample = distinct.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 40)) < share)
+    sample = distinct.where(F.pmod(F.xxhash64("key"), F.lit(1 << 40)) < share)
     rows = sample.select("embedding").toArrow().column("embedding").combine_chunks()
     cells = min(MOST_CELLS, total // ROWS_PER_CELL + 1)
     centroids = spherical_k_means(_matrix(rows, width), cells) if len(rows) else np.eye(1, width)
@@ -180,27 +182,25 @@ def link_vectors(vectors: DataFrame, similarity: float = 0.98) -> DataFrame:
     placed = materialize(_place(distinct, centroids, similarity), "placed_vectors")
     sizes = placed.groupBy("label", "cell").agg(
         F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")
+    part = F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     blocks = (placed.join(sizes, ["label", "cell"]).withColumn("part", part)
               .withColumn("with", other)
               .withColumn("low", F.least("part", "with")).withColumn("high", F.greatest("part", "with"))
               .drop("parts", "with"))
     links = materialize(blocks.groupBy("label", "cell", "low", "high").applyInPandas(
-        _block_links(similarity), "vec_id bigint, links bigint, other bigint"), "vector_links")
-
-    groups = connected_components(links.select("vec_id", "other"))
-    counts = links.groupBy("vec_id").agg(F.sum("links").alias("links"))
-    classes = (distinct.join(counts, "vec_id", "left")
-               .join(groups.withColumnRenamed("id", "vec_id"), "vec_id", "left")
-               .select("label", "embedding", "weight", F.coalesce("links", F.lit(0)).alias("links"),
-                       F.coalesce("component", "vec_id").alias("component")))
-    found = usable.join(classes, ["label", "embedding"]).select(
-        "vec_id", (F.col("links") + F.col("weight") - 1).alias("n_links"),
-        F.col("component").alias("component_id"))
-    alone = vectors.join(found.select("vec_id"), "vec_id", "left_anti").select(
+        _block_links(similarity), "key bigint, links bigint, other bigint"), "vector_links")
+
+    groups = connected_components(links.select("key", "other"))
+    counts = links.groupBy("key").agg(F.sum("links").alias("links"))
+    classes = (distinct.join(counts, "key", "left").join(groups.withColumnRenamed("id", "key"), "key", "left")
+               .withColumn("component", F.coalesce("component", "key")))
+    smallest = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    found = usable.join(classes.join(smallest, "component"), ["label", "embedding"]).select(
+        "vec_id", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"), "component_id")
+    alone = vectors.where(~_usable()).select(
         "vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))
-    return found.union(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return found.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
 def embedding_groups(spark: SparkSession, root: str) -> DataFrame:

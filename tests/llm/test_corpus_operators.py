@@ -203,6 +203,28 @@ def test_similar_vectors_form_groups_within_a_label(spark):
                      7: (0, 7)}
 
 
+@pytest.mark.parametrize(("cell_rows", "block_rows"), [(20_000, 2_048), (40, 16)])
+def test_vector_groups_equal_all_pairs(spark, monkeypatch, cell_rows, block_rows):
+    monkeypatch.setattr(near_vectors, "ROWS_PER_CELL", cell_rows)
+    monkeypatch.setattr(near_vectors, "BLOCK_ROWS", block_rows)
+    pick = np.random.default_rng(9)
+    centres = pick.normal(size=(30, 8))
+    vectors = centres[pick.integers(0, 30, 240)] + pick.normal(size=(240, 8)) * 0.12
+    vectors[:20] = vectors[20:40]
+    vectors = vectors.astype(np.float32).astype(float)
+    ids = [k // 2 if k < 10 else k for k in range(240)]  # made up: five ids belong to two vectors each
+    rows = [(i, vector.tolist(), 1) for i, vector in zip(ids, vectors)] + [(0, None, 1), (0, None, 1)]
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.98
+    root = np.array(ids)
+    for _ in range(240):
+        root = np.where(linked, root[None], 240).min(axis=1)
+    expected = sorted([*zip(ids, (linked.sum(axis=1) - 1).tolist(), root.tolist()), (0, 0, 0), (0, 0, 0)])
+    found = near_vectors.link_vectors(
+        spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int")).collect()
+    assert sorted((row.vec_id, row.n_links, row.component_id) for row in found) == expected
+
+
 def test_token_files_give_back_the_ids_of_the_library(spark, texts, tmp_path):
     path = tokenizer_path("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
