@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.json_text import is_json
 from kerbside.session import materialize
 
 KEY = ["conv_id", "call_id"]
 # JSON value types as the names that schema_of_variant gives them, before any type parameter.
-JSON_TYPES = {"string": ["STRING"], "integer": ["BIGINT"], "boolean": ["BOOLEAN"],
+JSON_TYPES = {"string": ["STRING"], "boolean": ["BOOLEAN"],
               "number": ["BIGINT", "DECIMAL", "DOUBLE"], "object": ["OBJECT"], "array": ["ARRAY"]}
 
 
@@ -33,17 +34,18 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     ``result without call``, ``no id``, ``repeated id`` (an earlier call has
     it), ``unknown tool``, ``malformed arguments``, ``invalid arguments``,
     ``unresolved use`` (of an unknown call, or in a circle), ``no result``.
-    Of several results the one of the lowest turn is taken. ``step`` orders
+    A message given twice counts once. Of several results the one of the lowest turn is taken. ``step`` orders
     the calls of a conversation: each follows all it uses. Rows are never
     gathered by conversation, so one of any length does no harm.
     """
     calls = messages.select("conv_id", "turn", F.posexplode("calls").alias("place", "call")).select(
         "conv_id", "turn", "place", F.col("call.id").alias("call_id"), "call.name",
         "call.arguments", F.coalesce("call.uses", F.array().cast("array<string>")).alias("uses"))
-    first = (calls.where("call_id is not null").groupBy(*KEY)
-             .agg(F.min(F.struct("turn", "place")).alias("first")))
+    # The content decides between different calls that claim one place and id.
+    place = F.struct("turn", "place", F.xxhash64("name", "arguments", "uses").alias("content"))
+    first = calls.where("call_id is not null").groupBy(*KEY).agg(F.min(place).alias("first"))
     calls = materialize(calls.join(first, KEY, "left").withColumn(
-        "repeated", F.struct("turn", "place") != F.col("first")).drop("first"), "tool_calls")
+        "repeated", place != F.col("first")).drop("first").distinct(), "tool_calls")
     results = (messages.where("call_id is not null").groupBy(*KEY)
                .agg(F.min(F.struct("turn", "text")).alias("result")))
 
@@ -89,7 +91,7 @@ def _checked(linked: DataFrame, tools: DataFrame) -> DataFrame:
     parsed = F.try_parse_json("arguments")
     rows = (linked.join(params, "name", "left")
             .withColumn("parsed", parsed).withColumn("given", given))
-    well_formed = F.col("parsed").isNotNull() & F.schema_of_variant("parsed").startswith("OBJECT")
+    well_formed = is_json(F.col("arguments")) & F.schema_of_variant("parsed").startswith("OBJECT")
     status = (
         F.when(F.col("turn").isNull(), "result without call")
         .when(F.col("call_id").isNull(), "no id")
@@ -107,11 +109,15 @@ def _valid(given: Column, params: Column) -> Column:
 
     def fits(param: Column) -> Column:
         value = F.element_at(given, param["param"])
-        kind = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+        full_kind = F.schema_of_variant(value)
+        kind = F.regexp_extract(full_kind, "^[A-Z]+", 0)
+        whole = full_kind.rlike(r"^BIGINT$|,0\)$") | (
+            (kind == "DOUBLE") & (F.try_variant_get(value, "$", "double") % 1 == 0))
         allowed = F.create_map(*[part for name, kinds in JSON_TYPES.items() for part in
                                  (F.lit(name), F.array(*map(F.lit, kinds)))])[param["type"]]
         there = F.array_contains(F.map_keys(given), param["param"])
-        return F.when(there, F.coalesce(F.array_contains(allowed, kind), F.lit(False))).otherwise(
+        right = F.when(param["type"] == "integer", whole).otherwise(F.array_contains(allowed, kind))
+        return F.when(there, F.coalesce(right, F.lit(False))).otherwise(
             ~F.coalesce(param["required"], F.lit(False)))
 
     names = F.transform(params, lambda param: param["param"])
@@ -121,10 +127,13 @@ def _valid(given: Column, params: Column) -> Column:
 def _canonical_line() -> Column:
     """Call and result as JSON: keys in order, no spaces, arguments re-written the same way.
 
-    Arguments that are not JSON stay text. A variant keeps its keys sorted.
+    Arguments that are not JSON stay text. A variant keeps its keys sorted
+    and writes numbers without needless zeros; the ``.0`` of numbers that came
+    with an exponent is taken off here. From 10^7 on those keep an exponent.
     """
     text = F.to_json(F.struct(F.col("arguments").alias("v")))
-    arguments = F.coalesce(F.to_json("parsed"), F.regexp_extract(text, r'(?s)^\{"v":(.*)\}$', 1))
+    parsed = F.regexp_replace(F.to_json("parsed"), r'("(?:[^"\\]++|\\.)*+")|\.0(?![0-9E])', "$1")
+    arguments = F.coalesce(F.when(is_json(F.col("arguments")), parsed), F.regexp_extract(text, r'(?s)^\{"v":(.*)\}$', 1))
     ends = F.to_json(F.struct(F.col("call_id").alias("id"), "name",
                               F.col("result.text").alias("result")))
     return F.when(F.col("arguments").isNull(), ends).otherwise(
