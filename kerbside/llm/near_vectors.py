@@ -10,6 +10,7 @@ other; a large cell is spread over many such products.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ from kerbside.session import materialize
 from kerbside.sources.tables import read_table
 
 SAMPLE_ROWS = 20_000  # vectors that the centroids are fitted on
-ROWS_PER_CELL = 20_000
+ROWS_PER_SQUARED_CELLS = 200  # cells grow with the square root of the rows, as each border costs copies
 MOST_CELLS = 512  # keeps the centroids, which every task holds, under a few MB
 BLOCK_ROWS = 2_048
 PLACED = ("key bigint, weight bigint, label string, vector binary, "
@@ -176,7 +177,7 @@ def link_vectors(vectors: DataFrame, similarity: float = 0.98) -> DataFrame:
     share = F.lit(min(1 << 40, (1 << 40) * SAMPLE_ROWS // total))
     sample = distinct.where(F.pmod(F.xxhash64("key"), F.lit(1 << 40)) < share)
     rows = sample.select("embedding").toArrow().column("embedding").combine_chunks()
-    cells = min(MOST_CELLS, total // ROWS_PER_CELL + 1)
+    cells = min(MOST_CELLS, isqrt(total // ROWS_PER_SQUARED_CELLS) + 1)
     centroids = spherical_k_means(_matrix(rows, width), cells) if len(rows) else np.eye(1, width)
 
     placed = materialize(_place(distinct, centroids, similarity), "placed_vectors")

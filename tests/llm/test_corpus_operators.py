@@ -203,9 +203,9 @@ def test_similar_vectors_form_groups_within_a_label(spark):
                      7: (0, 7)}
 
 
-@pytest.mark.parametrize(("cell_rows", "block_rows"), [(20_000, 2_048), (40, 16)])
-def test_vector_groups_equal_all_pairs(spark, monkeypatch, cell_rows, block_rows):
-    monkeypatch.setattr(near_vectors, "ROWS_PER_CELL", cell_rows)
+@pytest.mark.parametrize(("rows_per_squared_cells", "block_rows"), [(200, 2_048), (2, 16)])
+def test_vector_groups_equal_all_pairs(spark, monkeypatch, rows_per_squared_cells, block_rows):
+    monkeypatch.setattr(near_vectors, "ROWS_PER_SQUARED_CELLS", rows_per_squared_cells)
     monkeypatch.setattr(near_vectors, "BLOCK_ROWS", block_rows)
     pick = np.random.default_rng(9)
     centres = pick.normal(size=(30, 8))
