@@ -94,18 +94,28 @@ def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     return counts[:-1], int(counts[-1])
 
 
+def language_sample(docs: DataFrame) -> DataFrame:
+    """About SAMPLE_TEXTS different texts, spread evenly over the languages.
+
+    A text that many rows of a language repeat is there once, so copies do
+    not make the sample larger.
+    """
+    languages = docs.select("lang").distinct().count()
+    sample = sample_per_class(docs, "lang", "text", SAMPLE_TEXTS // max(languages, 1) + 1)
+    return sample.select("lang", "text").distinct()
+
+
 def fit_languages(docs: DataFrame) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of ``docs``; rows without either are left out.
 
-    Trigram weights come from all rows, centroids from SAMPLE_TEXTS of them.
+    Trigram weights come from all rows, centroids from :func:`language_sample`.
+    Without any row to learn from, the model knows no language.
     """
     docs = docs.where("text is not null and lang is not null")
     frequencies, total = document_frequencies(docs)
     idf = (np.log((1 + total) / (1 + frequencies)) + 1).astype(np.float32)
-    languages = docs.select("lang").distinct().count()
-    sample = sample_per_class(docs, "lang", "text", SAMPLE_TEXTS // max(languages, 1) + 1)
     by_language: dict[str, list[str]] = {}
-    for lang, text in sample.select("lang", "text").orderBy("lang", F.xxhash64("text")).collect():
+    for lang, text in language_sample(docs).orderBy("lang", F.xxhash64("text")).collect():
         if LETTER.search(text):
             by_language.setdefault(lang, []).append(text)
     names, centroids, radius = [], [], []
@@ -125,8 +135,9 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Language of each document's whole text, from the text alone.
 
-    A null text and one without letters get ``und`` and score 0. Repeated
-    rows give repeated results.
+    A null text and one without letters get ``und`` and score 0, and so does
+    every text if the model knows no language. Of equally near languages the
+    first in alphabetical order is taken. Repeated rows give repeated results.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
