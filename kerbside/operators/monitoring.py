@@ -41,33 +41,24 @@ def stage_counts(bins: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_timed(bins: DataFrame) -> DataFrame:
-    """One row per arrival number with a device and a valid time.
-
-    Replays repeat a row exactly, so ``distinct`` over the row equals one row
-    per ``seq`` and runs as a hash aggregate.
-    """
-    return (
-        bins.select("seq", "dev_id", parse_instant("time").alias("time"))
-        .where(F.col("dev_id").isNotNull() & F.col("time").isNotNull())
-        .distinct()
-    )
-
-
 def late_arrivals(bins: DataFrame, seq_bucket: int = SEQ_BUCKET) -> DataFrame:
     """Readings that arrived after a newer reading of the same bin.
 
     For each reading, the newest time among the bin's earlier arrivals is a
     running maximum in arrival order, computed in arrival-number buckets so
-    that a bin sending a large share of all readings is not one task.
+    that a bin sending a large share of all readings is not one task. A
+    replay repeats its row, time included, so it makes no reading late; only
+    replays of late readings need to be dropped, and those are few.
     """
-    rows = _distinct_timed(bins).withColumn("_bucket", F.floor(F.col("seq") / seq_bucket))
+    rows = (bins.select("seq", "dev_id", parse_instant("time").alias("time"))
+            .where(F.col("dev_id").isNotNull() & F.col("time").isNotNull())
+            .withColumn("_bucket", F.floor(F.col("seq") / seq_bucket)))
     scanned = running_aggregate(rows, ["dev_id"], "_bucket", ["seq"],
                                 [("newer_time", "max", "time")], inclusive=False)
     late = scanned.where(F.col("newer_time") > F.col("time"))
     micros = F.unix_micros("newer_time") - F.unix_micros("time")
     return late.select("seq", "dev_id", "time", "newer_time",
-                       F.floor(micros / 1_000_000).cast("bigint").alias("lateness_seconds"))
+                       F.floor(micros / 1_000_000).cast("bigint").alias("lateness_seconds")).distinct()
 
 
 def is_fault() -> Column:

@@ -34,8 +34,8 @@ def refresh_bin_snapshot(bins: DataFrame, previous: DataFrame | None, table: str
     """Merge the latest fill per bin into the previous snapshot; write a new version.
 
     The stage counts (loaded, timed, located) are observed on the same pass
-    that computes the snapshot and logged after the write, so counting
-    costs no extra scan.
+    that computes the latest fills. Those are written once, one row for each
+    bin, as the merge reads them twice; the history is scanned once.
     """
     spark = bins.sparkSession
     if previous is None:
@@ -46,7 +46,7 @@ def refresh_bin_snapshot(bins: DataFrame, previous: DataFrame | None, table: str
         F.count_if(F.col("time").isNotNull()).alias("timed"),
         F.count_if(F.col("time").isNotNull() & F.col("latitude").isNotNull()
                    & F.col("longitude").isNotNull()).alias("located"))
-    new_rows = snapshots.latest_fill_per_bin(typed, as_of, hours)
+    new_rows = materialize(snapshots.latest_fill_per_bin(typed, as_of, hours), "latest_fills")
     merged = snapshots.merge_fill_snapshot(previous, new_rows)
     path = store.write_version(merged, table)
     log.info("bin history rows: loaded=%(loaded)d timed=%(timed)d located=%(located)d",
@@ -246,14 +246,15 @@ def register_new(find: Callable[[DataFrame, DataFrame], DataFrame], readings: Da
     return spark.read.schema(rows.schema).parquet(store.write_version(rows, table))
 
 
-def import_portal_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+def import_portal_csv(spark: SparkSession, path: str, table: str, multi_line: bool = False) -> DataFrame:
     """Load a portal CSV export into the bin history ``table``; returns the loaded rows.
 
     Texts stay as the file has them, an empty field becomes null, and rows
-    with an invalid time stay with a null one. A quoted field may hold line
-    breaks, so a file is read by one task; the portal exports many files.
+    with an invalid time stay with a null one. Many tasks read a large file,
+    unless ``multi_line`` says that quoted fields may hold line breaks; then
+    each file is read by one task.
     """
-    text = read_portal_csv(spark, path, multi_line=True)
+    text = read_portal_csv(spark, path, multi_line=multi_line)
     filled = {c: F.when(F.col(c) != "", F.col(c)).alias(c)
               for c in ("dev_id", "lat_long", "sensor_name")}
     measures = {c: parse_measure(c).alias(c)

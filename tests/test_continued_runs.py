@@ -65,7 +65,7 @@ def test_imported_csv_keeps_every_value(spark, scratch):
            '{"lat": 1, "lon": 2}']
     rows = [("2024-02-14T23:51:00+00:00", name, "3.5", "n/a", "", name, name, "1") for name in odd]
     write_portal_csv(spark.createDataFrame(rows, BIN_BACKFILL), f"{scratch}/csv")
-    loaded = jobs.import_portal_csv(spark, f"{scratch}/csv", f"{scratch}/history").collect()
+    loaded = jobs.import_portal_csv(spark, f"{scratch}/csv", f"{scratch}/history", multi_line=True).collect()
     assert sorted(str(r.sensor_name) for r in loaded) == sorted(str(v or None) for v in odd)
     assert all(r.dev_id == r.sensor_name == r.lat_long for r in loaded)
     assert {(r.battery, r.fill_level, r.filllevel, r.temperature) for r in loaded} == {
