@@ -219,31 +219,37 @@ def _sha256(parts: Iterable[str]) -> str:
     return digest.hexdigest()
 
 
-def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
+def encode_and_decode(docs: DataFrame, tokenizer: str, keep_ids: bool = False) -> DataFrame:
     """Encode each document's whole text, decode the ids again, and return digests of both.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are not read. A null
     text counts as empty: no ids, and the digests of an empty string.
-    Repeated rows give repeated results, an empty table an empty one.
+    Repeated rows give repeated results, an empty table an empty one. With
+    ``keep_ids`` a column ``ids`` holds the token ids, for training on them.
     """
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, decoder = _encoder(tokenizer), _decoder(tokenizer)
         decimal = {k: str(k) for k in decoder.parts}
         for part in parts:
-            sizes, ids_digests, text_digests = [], [], []
+            sizes, ids_digests, text_digests, kept = [], [], [], []
             for ids in encoder.ids(text or "" for text in part.column("text").to_pylist()):
                 runs = [ids[k:k + RUN_IDS].tolist() for k in range(0, len(ids), RUN_IDS)]
                 sizes.append(len(ids))
                 ids_digests.append(_sha256(" " * (k > 0) + " ".join(map(decimal.__getitem__, run))
                                            for k, run in enumerate(runs)))
                 text_digests.append(_sha256(decoder.decode(runs)))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(sizes, pa.int64()),
-                 pa.array(ids_digests, pa.string()), pa.array(text_digests, pa.string())],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").transform(in_small_batches).mapInArrow(batches, RESULT)
+                if keep_ids:
+                    kept.append(ids.astype(np.int32))
+            columns = {"doc_id": part.column("doc_id"), "n_tokens": pa.array(sizes, pa.int64()),
+                       "ids_sha256": pa.array(ids_digests, pa.string()),
+                       "decoded_sha256": pa.array(text_digests, pa.string())}
+            if keep_ids:
+                columns["ids"] = pa.array(kept, pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_pydict(columns)
+
+    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").transform(in_small_batches).mapInArrow(
+        batches, RESULT + ", ids array<int>" * keep_ids)
 
 
 def document_round_trips(spark: SparkSession, root: str) -> DataFrame:
