@@ -55,8 +55,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def encoded(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Number of tokens of each document, with digests of its ids and of the text they give back."""
-    return streaming_bpe.encode_and_decode(docs, tokenizer_path("word_bpe_49k.json"))
+    """Token ids of each document to train on, with digests of them and of the text they give back."""
+    return streaming_bpe.encode_and_decode(docs, tokenizer_path("word_bpe_49k.json"), keep_ids=True)
 
 
 STAGES = [
