@@ -8,8 +8,10 @@ Which documents share a block is found in two steps that hold for any size of
 group. Documents with equal sets are one. For the others, the smallest hashes
 of a set are a fair sample of it: two sets of similarity 0.9 have none of ten
 such hashes in common with a probability of about 10^-10, that of a hash
-collision. Documents that share one and whose samples overlap enough form a
-loose group, and whole sets are compared within loose groups only.
+collision. Documents that share one, are of like size and whose samples overlap
+enough form a loose group, and whole sets are compared within loose groups only.
+Sizes matter as the corpus grows: short texts that share a common phrase with
+long ones would else tie ever more texts into one group.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ from kerbside.sources.tables import read_table
 
 SKETCH = 32  # smallest hashes that are compared when documents meet
 SKETCH_SHARE = 0.44  # of the wanted similarity; sketches of linked documents overlap far more
+BANDS = 2  # of set sizes, for each doubling
 BLOCK_ROWS = 8_192
 BLOCK_HASHES = 1_500_000
 SUMMARY = "doc_id bigint, n_shingles bigint, sum bigint, xor bigint, sketch binary"
@@ -103,13 +106,20 @@ def _sets(rows: pa.Table) -> list[np.ndarray]:
 
 
 def _loose_links(percent: int) -> Callable[[pa.Table], pa.RecordBatch]:
+    """Links of sets that may be similar enough, judged by their sizes and smallest hashes."""
     def links(rows: pa.Table) -> pa.RecordBatch:
-        sketches = _sets(rows)
-        size = np.array([len(own) for own in sketches])
+        size = rows.column("n_shingles").to_numpy()
+        held = np.minimum(size, SKETCH)
         share = SKETCH_SHARE * percent / 100
-        return linked_groups(
-            rows.column("doc_id").to_numpy(), sketches,
-            lambda row, others, both: both >= np.maximum(share * np.minimum(size[row], size[others]), 1))
+
+        def linked(row: int, others: np.ndarray, both: np.ndarray) -> np.ndarray:
+            small, large = np.minimum(size[row], size[others]), np.maximum(size[row], size[others])
+            # Small sets are held whole, so their overlap is known.
+            enough = np.where(large <= SKETCH, (100 + percent) * both >= percent * (small + large),
+                              both >= share * np.minimum(held[row], held[others]))
+            return enough & (100 * small >= percent * large)
+
+        return linked_groups(rows.column("doc_id").to_numpy(), _sets(rows), linked)
     return links
 
 
@@ -124,13 +134,18 @@ def _exact_links(percent: int) -> Callable[[pa.Table], pa.RecordBatch]:
 
 
 def _loose_groups(distinct: DataFrame, percent: int) -> DataFrame:
-    """(id, component) of documents whose sketches overlap, directly or through others."""
+    """(id, component) of documents of like size whose sketches overlap, directly or through others."""
     sketch = F.col("sketch")
     wanted = math.ceil(10 / -math.log10(1 - min(percent, 99) / 100))
     keys = F.transform(
         F.sequence(F.lit(0), F.least(F.lit(wanted), F.octet_length(sketch) / 8).cast("int") - 1),
         lambda k: F.conv(F.hex(F.substring(sketch, k * 8 + 1, 8)), 16, -10).cast("bigint"))
-    met = distinct.select(F.explode(keys).alias("key"), "doc_id")
+    # Sets of like size share a band: each is in its own and, near the upper end, in the next one too.
+    place = F.log2("n_shingles") * BANDS
+    reach = BANDS * math.log2(100 / percent) + 1e-6
+    bands = F.array_distinct(F.array(F.floor(place), F.floor(place + reach)))
+    met = distinct.select("doc_id", keys.alias("keys"), F.explode(bands).alias("band")).select(
+        "doc_id", "band", F.explode("keys").alias("key")).select(F.xxhash64("key", "band").alias("key"), "doc_id")
     parts = met.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select(
         "key", F.ceil(F.col("n") / BLOCK_ROWS).cast("bigint").alias("parts"))
     blocks = paired_parts(met.join(parts, "key"), "doc_id").join(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kerbside.llm import ngram_join
@@ -48,3 +49,12 @@ def test_texts_near_the_bound_equal_all_pairs(spark, monkeypatch, rows):
         spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), 90, 3).collect()
     expected = roots(len(texts), lambda a, b: 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]))
     assert {row.doc_id: row.component_id for row in found} == dict(enumerate(expected))
+
+
+def test_a_shared_phrase_ties_no_texts_of_other_sizes():
+    long = np.arange(1, 41, dtype=np.uint64)
+    sets = [long[:2], long[:10], long[:9], long, np.append(long[:37], np.uint64(99))]
+    rows = pa.table({"doc_id": range(5), "n_shingles": [len(own) for own in sets],
+                     "hashes": [own[:ngram_join.SKETCH].tobytes() for own in sets]})
+    found = ngram_join._loose_links(90)(rows)
+    assert dict(zip(*(column.to_pylist() for column in found.columns))) == {1: 1, 2: 1, 3: 3, 4: 3}
