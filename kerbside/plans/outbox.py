@@ -13,29 +13,50 @@ from pyspark.sql import functions as F
 from kerbside.functions.timeparse import parse_instant
 from kerbside.sources import store
 
-BLOCK = 1 << 16  # arrival numbers that are compared with their ranges in one window
+BLOCK = 1 << 10  # arrival numbers that are compared with their ranges in one window
 RANGES = "block bigint, first bigint, last bigint"
 SENT = "seq bigint, time timestamp, value string"
 
 
+def in_blocks(ranges: DataFrame) -> DataFrame:
+    """Ranges from ``first`` to ``last``, cut at the borders of blocks."""
+    start = F.col("block") * BLOCK
+    return ranges.select("first", "last", F.explode(F.sequence(
+        F.floor(F.col("first") / BLOCK), F.floor(F.col("last") / BLOCK))).alias("block")).select(
+        "block", F.greatest("first", start).alias("first"), F.least("last", start + BLOCK - 1).alias("last"))
+
+
 def number_ranges(rows: DataFrame) -> DataFrame:
     """Ranges of consecutive ``seq``, cut at the borders of blocks."""
-    block = F.floor(F.col("seq") / BLOCK)
-    place = F.row_number().over(Window.partitionBy("block").orderBy("seq"))
-    return (rows.select("seq", block.alias("block")).distinct().withColumn("run", F.col("seq") - place)
+    place = F.dense_rank().over(Window.partitionBy("block").orderBy("seq"))
+    return (rows.select("seq", F.floor(F.col("seq") / BLOCK).alias("block"))
+            .withColumn("run", F.col("seq") - place)
             .groupBy("block", "run").agg(F.min("seq").alias("first"), F.max("seq").alias("last"))
             .select("block", "first", "last"))
 
 
+def outside_filled_blocks(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Rows but those of blocks that a range fills, the bulk of a history sent before.
+
+    They stay where they are if the list of these blocks is small enough to go to each task.
+    """
+    filled = in_blocks(ranges).where(F.col("last") - F.col("first") == BLOCK - 1).select("block")
+    return rows.withColumn("block", F.floor(F.col("seq") / BLOCK)).join(
+        filled, "block", "left_anti").select(rows.columns)
+
+
 def outside_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Rows whose ``seq`` lies in none of the ranges."""
+    """Rows whose ``seq`` lies in none of the ranges, one for each ``seq``."""
     columns = rows.columns
     line = rows.withColumns({"block": F.floor(F.col("seq") / BLOCK), "first": F.col("seq")}).unionByName(
-        ranges, allowMissingColumns=True)
+        in_blocks(ranges), allowMissingColumns=True)
     # Ranges do not overlap, so one that covers a number is the last to start before it.
-    covered = F.max("last").over(Window.partitionBy("block").orderBy("first"))
-    return line.withColumn("covered", covered).where(
-        F.col("seq").isNotNull() & (F.col("covered").isNull() | (F.col("covered") < F.col("seq")))
+    # It has no ``seq`` itself and so stands before a row of the same number.
+    order = Window.partitionBy("block").orderBy("first", "seq")
+    covered = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    before = F.max("seq").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return line.withColumns({"covered": covered, "before": before}).where(
+        F.col("seq").isNotNull() & (F.col("seq") > F.coalesce(F.greatest("covered", "before"), F.col("seq") - 1))
     ).select(columns)
 
 
@@ -49,10 +70,12 @@ def publish_unsent(readings: DataFrame, outbox: str) -> int:
     """
     spark = readings.sparkSession
     pull = len(store.complete_versions(spark, f"{outbox}/sent")) + 1
-    value = F.to_json(F.struct(*readings.columns), {"ignoreNullFields": "false"})
-    rows = readings.select("seq", parse_instant("time").alias("time"), value.alias("value")).distinct()
     sent = store.read_all(spark, f"{outbox}/sent", spark.createDataFrame([], RANGES).schema)
-    path = store.write_version(outside_ranges(rows, sent), f"{outbox}/messages", pull)
+    value = F.to_json(F.struct(*readings.columns), {"ignoreNullFields": "false"})
+    rows = readings if pull == 1 else outside_filled_blocks(readings, sent)
+    # Messages are made last, as readings are smaller while they move between tasks.
+    rows = outside_ranges(rows, sent).select("seq", parse_instant("time").alias("time"), value.alias("value"))
+    path = store.write_version(rows, f"{outbox}/messages", pull, compression="zstd")
     store.write_version(number_ranges(spark.read.schema(SENT).parquet(path)), f"{outbox}/sent", pull)
     return pull
 

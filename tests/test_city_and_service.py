@@ -8,6 +8,7 @@ import json
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kerbside.operators import city_route, neighbours, service
 from kerbside.plans import catalog, jobs, outbox
@@ -110,6 +111,17 @@ def test_each_reading_is_sent_once_also_after_a_broken_pull(spark, data_root, sc
     assert set(json.loads(sent[0].value)) == set(readings.columns)
 
 
+def test_readings_move_once_and_sent_blocks_not_at_all(spark):
+    numbers = spark.range(0, 5 * outbox.BLOCK).select(F.col("id").alias("seq"))
+    sent = spark.createDataFrame([(0, 0, 2 * outbox.BLOCK + 9)], outbox.RANGES)  # longer than a block
+    left = outbox.outside_filled_blocks(numbers, sent)
+    assert left.agg(F.min("seq")).first()[0] == 2 * outbox.BLOCK
+    unsent = outbox.outside_ranges(left.union(left), sent)
+    assert [row.seq for row in unsent.orderBy("seq").collect()] == list(range(2 * outbox.BLOCK + 10, 5 * outbox.BLOCK))
+    plan = outbox.outside_ranges(numbers, sent)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_late_messages_correct_past_statuses(spark, scratch):
     def message(offset, time, fill):
         value = json.dumps({"dev_id": "b", "time": time, "filllevel": fill})
