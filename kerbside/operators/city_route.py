@@ -23,6 +23,7 @@ from kerbside.session import materialize
 
 STRETCH = 400  # stops that are ordered together
 PASSES = 3
+MOST_TASKS = 10_000
 CURVE_BITS = 16  # per axis
 FAR = 1e6  # degrees; no leg is worth this much
 
@@ -95,11 +96,18 @@ def _ordered_stretch(stops: pd.DataFrame) -> pd.DataFrame:
     stops = stops.sort_values("stop_no", ignore_index=True)
     order = shorter_order(stops[["latitude", "longitude"]].to_numpy(),
                           stops.stop_no.iloc[0] == 1, stops.stop_no.iloc[-1] == stops.total.iloc[0])
-    found = stops.iloc[order].copy()
+    found = stops.iloc[order].drop(columns="stretch")
     found["stop_no"] = stops.stop_no.to_numpy()
     return found
 
 
+def _shorter_stretches(route: DataFrame, shift: int, tasks: int) -> DataFrame:
+    """The route with each stretch made shorter; ``shift`` moves the places where it is cut."""
+    stretch = F.floor((F.col("stop_no") + shift) / STRETCH)
+    return route.withColumn("stretch", stretch).repartition(tasks, "stretch").groupBy("stretch").applyInPandas(
+        _ordered_stretch, route.schema)
+
+
 def _curve_order(located: DataFrame) -> DataFrame:
     """All stops numbered from 1 along the curve; counted in parts of the curve."""
     box = located.agg(*[f(axis).alias(f"{f.__name__}_{axis}") for axis in ("latitude", "longitude")
@@ -128,12 +136,12 @@ def city_route(located: DataFrame) -> DataFrame:
     ``leg_distance`` is the distance from the stop before, in degrees, and 0 for
     the first. The same stops give the same route, in whatever order they come.
     """
+    located = materialize(located.select("dev_id", "latitude", "longitude"), "city_located")
     route = materialize(_curve_order(located), "city_stops")
-    schema = route.schema
+    # Stops are few bytes but much work, so the number of tasks follows from the stretches, not from the size.
+    tasks = min(located.count() // STRETCH + 1, MOST_TASKS)
     for k in range(PASSES):
-        stretch = F.floor((F.col("stop_no") + (k % 2) * STRETCH // 2) / STRETCH)
-        route = materialize(route.groupBy(stretch.alias("stretch")).applyInPandas(_ordered_stretch, schema),
-                            "city_stops")
+        route = materialize(_shorter_stretches(route, (k % 2) * STRETCH // 2, tasks), "city_stops")
     before = route.select((F.col("stop_no") + 1).alias("stop_no"), F.col("latitude").alias("lat"),
                           F.col("longitude").alias("lon"))
     north, east = F.col("latitude") - F.col("lat"), F.col("longitude") - F.col("lon")

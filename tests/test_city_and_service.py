@@ -51,6 +51,14 @@ def test_route_of_many_stretches_is_short_and_repeatable(spark, monkeypatch):
     assert city_route.city_route(places(spark, points).limit(0)).count() == 0
 
 
+def test_stretches_are_shared_out_to_many_tasks(spark):
+    route = spark.range(1, 5 * city_route.STRETCH).select(
+        F.col("id").alias("stop_no"), F.col("id").cast("string").alias("dev_id"), F.lit(0.0).alias("latitude"),
+        F.col("id").cast("double").alias("longitude"), F.lit(5 * city_route.STRETCH - 1).cast("bigint").alias("total"))
+    shorter = city_route._shorter_stretches(route, 0, 20)
+    assert shorter.select(F.spark_partition_id()).distinct().count() > 1
+
+
 @pytest.mark.parametrize("spread", ["even", "crowded"])
 def test_nearest_bins_equal_brute_force(spark, spread):
     pick = np.random.default_rng(3)
