@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from kerbside.operators.cleaning import instant
 from kerbside.operators.emptyings import fill_history
 from kerbside.operators.scan import running_aggregate
+from kerbside.session import materialize
 
 FULL = 100.0
 # Two readings tell the rate if no emptying lies between them: they are at most this far
@@ -52,7 +53,9 @@ def backtest_fill_forecast(bins: DataFrame, start: datetime | str, ahead_hours:
     Readings of bins without one that old are left out. A bin whose rate is not
     known yet is expected to stay at its last fill.
     """
-    states = known_rates(fill_history(bins)).withColumn(
+    # Each is read several times below; written once, the readings are parsed and the rates summed up once.
+    history = materialize(fill_history(bins), "fill_history")
+    states = materialize(known_rates(history), "known_rates").withColumn(
         "state", F.struct("time", "fill_level", "total_rise", "total_took"))
     ahead = F.make_dt_interval(F.lit(0), F.lit(ahead_hours))
     targets = states.where(F.col("time") >= instant(start)).select(

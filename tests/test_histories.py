@@ -118,3 +118,9 @@ def test_first_start_goes_on_where_it_broke_off(spark, root, scratch, monkeypatc
     assert store.read_latest(spark, f"{scratch}/route").count() == len(first)
     nothing = spark.createDataFrame([], BIN_BACKFILL)
     assert jobs.first_start(nothing, "2024-02-15", 3, 300, 256, f"{scratch}/none").count() == 0
+
+
+def test_forecast_parses_the_readings_once(spark, scratch):
+    rows.bins(spark, sawtooth(400)).write.parquet(f"{scratch}/bins")
+    found = backtest_fill_forecast(spark.read.parquet(f"{scratch}/bins"), "2024-04-01")
+    assert not [name for name in found.inputFiles() if f"{scratch}/bins" in name]
