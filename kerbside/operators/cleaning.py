@@ -208,13 +208,15 @@ def union_history(live: DataFrame, backfill: DataFrame) -> DataFrame:
     return live_typed.unionByName(back_typed)
 
 
-def dedupe_history(bins: DataFrame) -> DataFrame:
+def dedupe_history(bins: DataFrame, tasks: int) -> DataFrame:
     """One row per arrival number: replays of a message collapse to one row.
 
     A replay repeats its row exactly, so de-duplicating whole rows is the
-    same as keeping one row per ``seq``, and runs as a hash aggregate.
+    same as keeping one row per ``seq``, and runs as a hash aggregate. Few
+    rows are replays, so rows are dealt to ``tasks`` tasks by ``seq`` first:
+    a reader of a large file would otherwise hold nearly all of its rows.
     """
-    return bins.distinct()
+    return bins.repartition(tasks, "seq").distinct()
 
 
 def scan_bins(bins: DataFrame) -> DataFrame:

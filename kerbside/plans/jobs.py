@@ -18,7 +18,7 @@ from kerbside.functions.location import parse_lat_lon
 from kerbside.functions.numbers import parse_measure
 from kerbside.functions.timeparse import parse_instant, utc_date
 from kerbside.operators import footfall, replay, routing, service, snapshots
-from kerbside.operators.cleaning import instant, typed_bins
+from kerbside.operators.cleaning import dedupe_history, instant, typed_bins
 from kerbside.session import materialize
 from kerbside.sources import store
 from kerbside.sources.files import STANDARD_CSV, read_portal_csv
@@ -28,6 +28,8 @@ from kerbside.sources.tables import FILL_SNAPSHOT, FOOTFALL_HISTORY
 
 log = logging.getLogger(__name__)
 
+TASK_READINGS = 250_000  # readings that one task holds to find replays
+
 
 def refresh_bin_snapshot(bins: DataFrame, previous: DataFrame | None, table: str,
                          as_of: datetime | str, hours: int) -> DataFrame:
@@ -273,6 +275,11 @@ def zone_route_job(zoned: DataFrame, table: str) -> DataFrame:
     return save_route(routing.zone_route(zoned), table)
 
 
+def without_replays(bins: DataFrame) -> DataFrame:
+    """The readings without replays, found by tasks of about TASK_READINGS rows whatever the history's length."""
+    return dedupe_history(bins, bins.count() // TASK_READINGS + 1)
+
+
 def compact_typed_history(bins: DataFrame, path: str) -> None:
     """Drop replays and write the typed history partitioned by event date.
 

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbside.operators.backtest import backtest_fill_forecast
 from kerbside.operators.feeds import merge_feeds
@@ -124,3 +125,10 @@ def test_forecast_parses_the_readings_once(spark, scratch):
     rows.bins(spark, sawtooth(400)).write.parquet(f"{scratch}/bins")
     found = backtest_fill_forecast(spark.read.parquet(f"{scratch}/bins"), "2024-04-01")
     assert not [name for name in found.inputFiles() if f"{scratch}/bins" in name]
+
+
+def test_replays_are_found_by_more_tasks_in_a_longer_history(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "TASK_READINGS", 10)
+    once = jobs.without_replays(rows.bins(spark, sawtooth(200) + sawtooth(50)))
+    assert once.count() == 200
+    assert once.select(F.spark_partition_id()).distinct().count() > spark.sparkContext.defaultParallelism
