@@ -286,4 +286,4 @@ def compact_typed_history(bins: DataFrame, path: str) -> None:
     Scheduled look-back jobs read this table with
     ``kerbside.sources.history.read_typed_history`` and prune partitions.
     """
-    write_typed_history(bins.distinct(), path)
+    write_typed_history(without_replays(bins), path)
