@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm.blocks import in_small_batches, over_groups
+from kerbside.llm.blocks import in_small_batches, map_in_small_batches, over_groups
 from kerbside.llm.bpe_files import tokenizer_path
 from kerbside.llm.fragments import (
     NO_GROUPS, NO_TOKENS, SIDE, Fragment, Groups, Tokens, fragment, summed,
@@ -166,7 +166,7 @@ def _align_short(docs: DataFrame, files: tuple[str, str]) -> DataFrame:
                      for tokens in encoder.tokens(texts)]
             yield _aligned_rows(part.column("doc_id"), found)
 
-    return docs.transform(in_small_batches).mapInArrow(batches, ALIGNED)
+    return docs.transform(map_in_small_batches, batches, ALIGNED)
 
 
 def byte_ranges(data: bytes, size: int) -> Iterator[tuple[int, int, int, int]]:
@@ -248,17 +248,17 @@ def _align_long(docs: DataFrame, files: tuple[str, str], size: int) -> DataFrame
                                ("text_no", "doc_id", "range_no", "text", "skipped", "taken")])
     # Written once, so that a text keeps its number whichever task is repeated.
     ranges = materialize(docs.withColumn("text_no", F.monotonically_increasing_id())
-                         .transform(in_small_batches).mapInArrow(cut, RANGES), "text_ranges")
+                         .transform(map_in_small_batches, cut, RANGES), "text_ranges")
     last = ranges.agg(F.max("range_no")).first()[0] or 0
-    found = (ranges.repartition("text_no", "range_no").transform(in_small_batches)
-             .mapInArrow(encode, FRAGMENTS))
+    found = (ranges.repartition("text_no", "range_no").transform(
+        map_in_small_batches, encode, FRAGMENTS))
     while last > 0:
         found = over_groups(
             found.withColumn("place", F.col("range_no"))
             .withColumn("range_no", F.floor(F.col("range_no") / BRANCHES)),
             ["text_no", "range_no"], combine, FRAGMENTS)
         last //= BRANCHES
-    return found.transform(in_small_batches).mapInArrow(finish, ALIGNED)
+    return found.transform(map_in_small_batches, finish, ALIGNED)
 
 
 def _pair_counts(aligned: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm.blocks import in_small_batches
+from kerbside.llm.blocks import map_in_small_batches
 from kerbside.session import materialize
 from kerbside.sources.tables import read_table
 
@@ -194,7 +194,7 @@ def _search_part(found: DataFrame, items: list[tuple[str | None, str]]) -> DataF
                  pa.array([sorted(set(own)) for own in names], pa.list_(pa.string()))],
                 ["doc_id", "text", "n_words", "spans", "items"])
 
-    return found.transform(in_small_batches).mapInArrow(batches, "doc_id bigint, text string, " + FOUND)
+    return found.transform(map_in_small_batches, batches, "doc_id bigint, text string, " + FOUND)
 
 
 SPANS = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
@@ -229,7 +229,7 @@ def _filter_part(docs: DataFrame, items: list[tuple[str | None, str]]) -> DataFr
                 clean[start + hits.text] = False
             yield part.filter(pa.array(clean))
 
-    return docs.transform(in_small_batches).mapInArrow(batches, docs.schema)
+    return docs.transform(map_in_small_batches, batches, docs.schema)
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

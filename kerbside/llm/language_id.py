@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm.blocks import in_small_batches
+from kerbside.llm.blocks import map_in_small_batches
 from kerbside.llm.clustering import spherical_k_means
 from kerbside.llm.sampling import sample_per_class
 from kerbside.sources.tables import read_table
@@ -88,7 +88,7 @@ def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
         yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(found[slots])], ["slot", "n"])
 
     counts = np.zeros(DIMENSIONS + 1, np.int64)
-    for slot, n in (texts.select("text").transform(in_small_batches).mapInArrow(batches, "slot bigint, n bigint")
+    for slot, n in (texts.select("text").transform(map_in_small_batches, batches, "slot bigint, n bigint")
                     .groupBy("slot").agg(F.sum("n")).collect()):
         counts[slot] = n
     return counts[:-1], int(counts[-1])
@@ -150,8 +150,8 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                  pa.array(score, pa.float64()), pa.array(rejected, pa.bool_())],
                 ["doc_id", "lang_pred", "score", "rejected"])
 
-    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").transform(in_small_batches).mapInArrow(
-        batches, "doc_id bigint, lang_pred string, score double, rejected boolean")
+    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").transform(
+        map_in_small_batches, batches, "doc_id bigint, lang_pred string, score double, rejected boolean")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm.blocks import in_small_batches
+from kerbside.llm.blocks import map_in_small_batches
 from kerbside.llm.clustering import spherical_k_means
 from kerbside.llm.components import connected_components
 from kerbside.session import materialize
@@ -80,7 +80,7 @@ def _place(distinct: DataFrame, centroids: np.ndarray, similarity: float) -> Dat
                  pa.array(visits, pa.list_(pa.int32())).take(pa.array(row))],
                 ["key", "weight", "label", "vector", "home", "cell", "visits"])
 
-    return distinct.transform(in_small_batches).mapInArrow(batches, PLACED)
+    return distinct.transform(map_in_small_batches, batches, PLACED)
 
 
 def _block_links(similarity: float):

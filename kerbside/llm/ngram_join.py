@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm.bit_filter import BitFilter
-from kerbside.llm.blocks import in_small_batches, over_groups, paired_parts
+from kerbside.llm.blocks import map_in_small_batches, over_groups, paired_parts
 from kerbside.llm.components import connected_components
 from kerbside.llm.shingles import mixed, shingle_sets
 from kerbside.session import materialize
@@ -54,7 +54,7 @@ def set_summaries(docs: DataFrame, width: int) -> DataFrame:
                  pa.array(sketch, pa.binary())],
                 ["doc_id", "n_shingles", "sum", "xor", "sketch"])
 
-    return docs.select("doc_id", "text").transform(in_small_batches).mapInArrow(batches, SUMMARY)
+    return docs.select("doc_id", "text").transform(map_in_small_batches, batches, SUMMARY)
 
 
 Linked = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
@@ -209,7 +209,7 @@ def _whole_sets(docs: DataFrame, width: int, wanted: BitFilter) -> DataFrame:
                 [part.column("doc_id").take(pa.array(kept)),
                  pa.array([sets[k].tobytes() for k in kept], pa.binary())], ["doc_id", "hashes"])
 
-    return docs.transform(in_small_batches).mapInArrow(batches, "doc_id bigint, hashes binary")
+    return docs.transform(map_in_small_batches, batches, "doc_id bigint, hashes binary")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

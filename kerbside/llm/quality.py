@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm.blocks import in_small_batches
+from kerbside.llm.blocks import map_in_small_batches
 from kerbside.llm.sampling import sample_per_class
 from kerbside.sources.tables import read_table
 
@@ -129,7 +129,7 @@ def fit_grades(rated: DataFrame) -> GradeModel:
                 ["grade", "features", "amounts"])
 
     rows = (rated.selectExpr("cast(grade as int) grade", "text")
-            .transform(in_small_batches).mapInArrow(batches, "grade int, features array<bigint>, amounts array<double>").toArrow())
+            .transform(map_in_small_batches, batches, "grade int, features array<bigint>, amounts array<double>").toArrow())
     grades = rows.column("grade").to_numpy()
     if not len(grades):
         return GradeModel({}, np.array([np.inf]))
@@ -217,8 +217,8 @@ def grade_documents(docs: DataFrame, model: GradeModel, wanted: int = GOOD,
                 [part.column("doc_id"), pa.array(expected), pa.array(tail), pa.array(tail >= least)],
                 ["doc_id", "expected_grade", "tail_probability", "kept"])
 
-    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").transform(in_small_batches).mapInArrow(
-        batches, "doc_id bigint, expected_grade double, tail_probability double, kept boolean")
+    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").transform(
+        map_in_small_batches, batches, "doc_id bigint, expected_grade double, tail_probability double, kept boolean")
 
 
 def _grades(scorer: TextScorer, model: GradeModel, part: pa.RecordBatch,
@@ -240,7 +240,7 @@ def select_documents(docs: DataFrame, model: GradeModel, wanted: int = GOOD,
         for part in parts:
             yield part.filter(pa.array(_grades(scorer, shared.value, part, wanted)[1] >= least))
 
-    return docs.transform(in_small_batches).mapInArrow(batches, docs.schema)
+    return docs.transform(map_in_small_batches, batches, docs.schema)
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> GradeModel:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbside.llm.blocks import in_small_batches
+from kerbside.llm.blocks import map_in_small_batches
 from kerbside.session import materialize
 from kerbside.sources.tables import read_table
 
@@ -70,7 +70,7 @@ def fold_stripes(docs: DataFrame) -> DataFrame:
         yield from entries(held)
 
     filled = [F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source", "text")]
-    return docs.select(*filled).transform(in_small_batches).mapInArrow(fold, STRIPES)
+    return docs.select(*filled).transform(map_in_small_batches, fold, STRIPES)
 
 
 def merged_stripes(docs: DataFrame, least_documents: int) -> DataFrame:

@@ -16,14 +16,13 @@ import re
 import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.llm.blocks import in_small_batches
+from kerbside.llm.blocks import kept_for_stage, map_in_small_batches
 from kerbside.llm.bpe_files import byte_letters, pretoken_finder, read_bpe_file, tokenizer_path
 from kerbside.llm.pieces import WordMemo
 from kerbside.sources.tables import read_table
@@ -39,7 +38,7 @@ NEWER_CAPITALS = {
 _NEWER_CAPITAL = re.compile("[" + "".join(map(chr, NEWER_CAPITALS)) + "]")
 NO_RANK = 1 << 60
 RUN_IDS = 1 << 16  # ids decoded at a time
-KEPT_WORDS = 500_000  # distinct words a worker remembers before it starts anew
+KEPT_WORDS = 150_000  # distinct words a worker remembers before it starts anew
 RESULT = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
 
 
@@ -130,7 +129,7 @@ class WordEncoder:
         self.find = pretoken_finder(WORD_PATTERN)
         self.letters = dict(enumerate(byte_letters()))
         self.transducer = MergeTransducer(file.merges, file.word_end)
-        self.word_ids: dict[str, list[int]] = {}
+        self.word_ids: dict[str, bytes] = {}
         self.memo = WordMemo(self._run_ids)
 
     def _run_ids(self, runs: list[str]) -> list[bytes]:
@@ -139,20 +138,21 @@ class WordEncoder:
             self.word_ids = {}
         known = self.word_ids
         found: list[bytes] = []
-        ids: list[int] = []
+        ids: list[bytes] = []
         for part in self.splitter.split("\n".join(runs) + "\n"):
             if part in self.specials:
-                ids.append(self.specials[part])
+                ids.append(array("I", [self.specials[part]]).tobytes())
                 continue
             for word in self.find(_lower(unicodedata.normalize("NFC", part))):
                 if word == "\n":
-                    found.append(array("I", ids).tobytes())
+                    found.append(b"".join(ids))
                     ids = []
                     continue
                 if word not in known:
                     symbols = word.encode().decode("latin-1").translate(self.letters)
-                    known[word] = [self.vocab[token] for token in self.transducer.tokens(symbols)]
-                ids += known[word]
+                    tokens = [self.vocab[token] for token in self.transducer.tokens(symbols)]
+                    known[word] = array("I", tokens).tobytes()
+                ids.append(known[word])
         return found
 
     def ids(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
@@ -202,12 +202,12 @@ class TextDecoder:
                 started = True
 
 
-@lru_cache(maxsize=2)
+@kept_for_stage
 def _encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-@lru_cache(maxsize=2)
+@kept_for_stage
 def _decoder(path: str) -> TextDecoder:
     return TextDecoder(path)
 
@@ -248,8 +248,8 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, keep_ids: bool = False) -
                 columns["ids"] = pa.array(kept, pa.list_(pa.int32()))
             yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").transform(in_small_batches).mapInArrow(
-        batches, RESULT + ", ids array<int>" * keep_ids)
+    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").transform(
+        map_in_small_batches, batches, RESULT + ", ids array<int>" * keep_ids)
 
 
 def document_round_trips(spark: SparkSession, root: str) -> DataFrame:

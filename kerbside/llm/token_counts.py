@@ -9,13 +9,12 @@ counts is how many symbols survive; token texts are never built.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.llm.blocks import in_small_batches
+from kerbside.llm.blocks import kept_for_stage, map_in_small_batches
 from kerbside.llm.bpe_files import (
     BYTE_LEVEL_PATTERN,
     BpeFile,
@@ -133,7 +132,7 @@ class TokenCounter:
         return [sum(values) for values in self.memo.lookup(texts)]
 
 
-@lru_cache(maxsize=2)
+@kept_for_stage
 def _counter(path: str) -> TokenCounter:
     return TokenCounter(path)
 
@@ -156,7 +155,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 512) -> DataFrame
                 [part.column("doc_id"), pa.array(size), pa.array(tokens), pa.array(tokens > limit)],
                 ["doc_id", "n_bytes", "n_tokens", "over_limit"])
 
-    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").transform(in_small_batches).mapInArrow(batches, RESULT)
+    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").transform(map_in_small_batches, batches, RESULT)
 
 
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -13,14 +13,13 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbside.llm.blocks import in_small_batches
+from kerbside.llm.blocks import kept_for_stage, map_in_small_batches
 from kerbside.llm.bpe_files import tokenizer_path
 from kerbside.llm.pieces import PieceMemo
 from kerbside.session import job_dir
@@ -184,7 +183,7 @@ class IdEncoder:
         return self.memo.joined(texts)
 
 
-@lru_cache(maxsize=2)
+@kept_for_stage
 def _encoder(path: str) -> IdEncoder:
     return IdEncoder(path)
 
@@ -231,7 +230,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, path: str) -
         if held:
             yield block()
 
-    ordered.transform(in_small_batches).mapInArrow(blocks, BLOCKS).write.parquet(path)
+    ordered.transform(map_in_small_batches, blocks, BLOCKS).write.parquet(path)
 
 
 BLOCK_SCHEMA = pa.schema([
@@ -270,7 +269,7 @@ def read_token_documents(spark: SparkSession, path: str) -> DataFrame:
     totals = blocks.groupBy("part").agg(F.sum("n_ids").alias("ids"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("part", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("before"))
-    return (blocks.transform(in_small_batches).mapInArrow(documents, READ).join(offsets, "part")
+    return (blocks.transform(map_in_small_batches, documents, READ).join(offsets, "part")
             .select("doc_id", (F.col("before") + F.col("part_start")).alias("start"),
                     "n_tokens", "ids_crc32"))
 
