@@ -31,7 +31,7 @@ ESCAPE = 15
 CAPACITY = np.array([0, *(60 // WIDTHS), 1])  # ids taken by a word of each selector
 LANE_IDS = 512  # ids are packed in lanes of this many, side by side
 BLOCK_IDS = 1 << 20
-JOINED = 500  # pieces encoded as one text
+JOINED = 50  # pieces encoded as one text; longer texts leave the processor's caches
 BLOCKS = ("part int, part_start bigint, n_ids bigint, doc_ids array<bigint>, "
           "lengths array<bigint>, lane_words binary, words binary")
 READ = "doc_id bigint, part int, part_start bigint, n_tokens bigint, ids_crc32 bigint"
